@@ -1,10 +1,15 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 from shoplens.session import local_session
 
+# Collected timestamps are rendered in the process time zone; pin it to UTC like the session.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
