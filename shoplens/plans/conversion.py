@@ -32,16 +32,26 @@ REPORT_COLUMNS = ("client", "date", "total_visitors", "total_orders", "total_rev
 
 
 class Attribution:
-    """The shared pieces of the conversion metrics for one scope (range, product, client)."""
+    """The shared pieces of the conversion metrics for one scope.
 
-    def __init__(self, page_views: DataFrame, order_events: DataFrame, product: str = PRODUCT,
-                 start=SPAN_START, end=SPAN_END, client: str | None = None):
-        views = event_scope(page_views, start, end, client=client, product=product)
+    ``views`` are qualifying page views with ``client_key``, ``date`` and
+    ``visitor_id``; ``orders`` are in-scope order events that also keep the
+    raw ``client`` and the order columns.
+    """
+
+    def __init__(self, views: DataFrame, orders: DataFrame):
         self.days = agg.visitor_days(views)
         self.exposed = agg.exposed_visitors(self.days)
-        orders = event_scope(order_events, start, end, client=client)
         self.attributed = exposure_semi_join(orders, self.exposed)
 
+    @classmethod
+    def from_events(cls, page_views: DataFrame, order_events: DataFrame, product: str = PRODUCT,
+                    start=SPAN_START, end=SPAN_END, client: str | None = None) -> "Attribution":
+        """Scope raw events: whole days ``start``..``end``, the product on views, optionally one client."""
+        views = event_scope(page_views, start, end, client=client, product=product)
+        orders = event_scope(order_events, start, end, client=client)
+        return cls(views, orders)
+
     def visitors(self) -> DataFrame:
         return agg.daily_visitors(self.days)
 
@@ -69,7 +79,8 @@ class Attribution:
 
 
 def _attribution(spark: SparkSession, data_dir: str, **scope) -> Attribution:
-    return Attribution(read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "order_events"), **scope)
+    return Attribution.from_events(read_table(spark, data_dir, "page_views"),
+                                   read_table(spark, data_dir, "order_events"), **scope)
 
 
 def sort_report(df: DataFrame) -> DataFrame:

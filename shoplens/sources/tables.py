@@ -77,12 +77,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a stream: the folder is watched for new files of that table.
+    """Read one input table as a stream: the folder is watched for new files ``{name}*.parquet``.
 
     The file source tracks which files it has consumed in the query's
     checkpoint, so a restarted query resumes where it stopped.
     """
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(data_dir)
