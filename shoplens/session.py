@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,19 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only when neither is set, fall back to a folder under the session's
-    warehouse location and register it, so that ``DataFrame.checkpoint`` and
-    streaming state land in the same place.
+    warehouse location, which on a cluster is shared storage. The context's
+    checkpoint folder is registered too, so ``DataFrame.checkpoint`` writes
+    to the same place.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        if warehouse.startswith("file:"):
-            warehouse = warehouse[len("file:"):]
-        root = os.path.join(warehouse, "_shoplens_checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
+        root = warehouse.rstrip("/") + "/_shoplens_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -30,3 +30,12 @@ def test_missing_sites_are_never_loaded(spark, sf001):
     missing = dimension.missing_site_report(spark, sf001)
     loaded = dimension.client_dimension_load(spark, sf001).select("cluster", "id", "name")
     assert missing.join(loaded, ["cluster", "id"], "left_semi").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_conversion_by_vertical(spark, request, which):
+    from shoplens.plans import vertical_revenue
+
+    data_dir = request.getfixturevalue(which)
+    df = vertical_revenue.conversion_by_vertical(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql("conversion_by_vertical"))
