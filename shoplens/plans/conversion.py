@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import aggregates as agg
 from shoplens.operators.filters import event_scope, fill_zero
 from shoplens.operators.joins import exposure_semi_join, merge_metrics
+from shoplens.sources.files import csv_sink, keyed_csv_sink
 from shoplens.sources.tables import read_table
 
 PRODUCT = "curations"
@@ -88,6 +89,21 @@ def sort_report(df: DataFrame) -> DataFrame:
     return df.orderBy(F.asc("client"), F.asc("date"), F.asc_nulls_last("total_currency"))
 
 
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """One CSV folder with a header, sorted by client, date and currency, replacing earlier output."""
+    csv_sink(sort_report(report), path)
+
+
+def write_report_by_client(report: DataFrame, path: str) -> None:
+    """One folder partitioned by client; a rerun for some clients replaces only their folders."""
+    keyed_csv_sink(report, path, ["client"])
+
+
+def write_metric_extracts(extracts: DataFrame, path: str) -> None:
+    """CSV folders partitioned by client and metric; a rerun replaces only the keys it writes."""
+    keyed_csv_sink(extracts, path, ["client", "metric"])
+
+
 def conversion_report(spark: SparkSession, data_dir: str, client: str = REPORT_CLIENT, product: str = PRODUCT,
                       start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Daily exposed visitors, their orders and revenue per currency for one client."""

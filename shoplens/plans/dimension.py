@@ -12,8 +12,9 @@ re-join the inputs.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from shoplens.operators.filters import all_null, conditional_override, eligible_accounts, exclude_value
 from shoplens.operators.hierarchy import root_parents
 from shoplens.operators.joins import blocklist_anti_join, blocklist_semi_join, currency_convert
-from shoplens.sources.records import explode_records, flatten_records
-from shoplens.sources.tables import ACCOUNT_FIELDS, SITE_FLAGS, read_table
+from shoplens.sources.files import keyed_csv_sink, table_reload
+from shoplens.sources.records import check_record_counts, explode_records, flatten_records
+from shoplens.sources.tables import SITE_FLAGS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -78,29 +80,6 @@ def active_clients(shards: DataFrame) -> DataFrame:
             .select("cluster", F.col("client_id").alias("id"), F.lower("name").alias("name")))
 
 
-def sharded_scan(readers: Mapping[int, Callable[[], DataFrame]], tag: str = "cluster") -> DataFrame:
-    """Read the same table from every shard and tag each row with its shard number.
-
-    ``readers`` maps shard numbers to zero-argument functions returning that
-    shard's DataFrame (for example a JDBC read). Any shard that fails to read
-    fails the whole scan; the shards are read in parallel by Spark once the
-    union runs.
-    """
-    if not readers:
-        raise ValueError("no shards to read")
-    frames = []
-    for shard, reader in sorted(readers.items()):
-        try:
-            frame = reader()
-        except Exception as exc:
-            raise RuntimeError(f"shard {shard} failed to read") from exc
-        frames.append(frame.withColumn(tag, F.lit(shard).cast("int")))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
 def check_shards(shards: DataFrame, expected: Sequence[int] = SHARDS, tag: str = "cluster") -> None:
     """Fail unless every expected shard contributed rows (one tiny aggregate)."""
     seen = {r[0] for r in shards.select(tag).distinct().collect()}
@@ -288,3 +267,51 @@ def traffic_without_client(spark: SparkSession, data_dir: str) -> DataFrame:
              .dropDuplicates(["view_id"]))
     per_client = views.groupBy("client").agg(F.count("*").alias("views"))
     return per_client.join(clients, per_client["client"] == clients["__client"], "left_anti")
+
+
+# --------------------------------------------------------------------------- the load job
+
+def validate_target(expected_rows: int):
+    """A check of the staged client table: 38 columns, keys present and unique, and the expected row count."""
+    def check(staged: DataFrame) -> None:
+        if [c for c, _, _ in TARGET_COLUMNS] != staged.columns:
+            raise ValueError("staged client table does not have the target columns")
+        stats = staged.agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("id").isNull() | F.col("cluster").isNull()).alias("null_keys"),
+            F.count_distinct("cluster", "id", "site_id").alias("keys")).first()
+        if stats["rows"] != expected_rows:
+            raise ValueError(f"staged {stats['rows']} rows, the rules kept {expected_rows}")
+        if stats["null_keys"]:
+            raise ValueError(f"{stats['null_keys']} staged rows lack cluster or id")
+        if stats["keys"] != stats["rows"]:
+            raise ValueError("staged rows repeat a (cluster, id, site_id) key")
+    return check
+
+
+def run_client_dimension(spark: SparkSession, data_dir: str, target_table: str, report_root: str,
+                         run_date: dt.date | None = None, expected_shards: Sequence[int] = SHARDS) -> dict[str, int]:
+    """The full client load: checks, missing-site report, stage counts, validated full replace.
+
+    Fails before writing anything if a shard is missing, if a CRM query's
+    pages do not add up to its total size, or if the blocklist is empty. The
+    joined, blocklisted frame is persisted because both the report and the
+    load branch from it. Returns the stage counts, which are also logged.
+    """
+    inputs = ClientInputs(spark, data_dir)
+    check_shards(inputs.shards, expected_shards)
+    mismatches = check_record_counts(inputs.pages)
+    if mismatches:
+        raise ValueError(f"CRM pages do not add up to total_size: {mismatches}")
+    after = inputs.after_blocklist().persist()
+    try:
+        run_day = (run_date or dt.date.today()).isoformat()
+        report = after.where(all_null(site_columns(inputs.sites))).select("cluster", "id", "name")
+        keyed_csv_sink(report.withColumn("run_date", F.lit(run_day)), report_root, ["run_date"])
+        counts = {r["stage"]: int(r["rows"]) for r in client_load_stage_counts(spark, data_dir).collect()}
+        log.info("client load stage counts: %s", counts)
+        target = conform_target(apply_account_rules(after), inputs.rates)
+        table_reload(target, target_table, validate_target(counts["inserted"]))
+    finally:
+        after.unpersist()
+    return counts

@@ -308,3 +308,10 @@ def views_orders_correlation(spark: SparkSession, data_dir: str, category: str =
     return spark.createDataFrame([(n, r, t, n - 2, p, lo, hi)],
                                  "n bigint, r double, t_stat double, df bigint, p_value double, "
                                  "conf_low double, conf_high double")
+
+
+def write_forecast_csv(scored: DataFrame, path: str) -> None:
+    """Scored rows as CSV with a header, no index column and empty fields for NULL."""
+    from shoplens.sources.files import csv_sink
+
+    csv_sink(scored, path)
