@@ -29,8 +29,17 @@ def daily_visitors(days: DataFrame) -> DataFrame:
             .withColumnRenamed("client_key", "client"))
 
 
+def attributed_lines(attributed: DataFrame) -> DataFrame:
+    """Distinct attributed order lines: raw client, day, order id, total and currency (NULLs are values).
+
+    ``client_key`` is carried along; it is a function of the raw client, so
+    it does not change which lines are distinct.
+    """
+    return attributed.select("client", "client_key", "date", "order_id", "order_total", "currency").distinct()
+
+
 def daily_orders(attributed: DataFrame) -> DataFrame:
-    """Distinct non-NULL order ids among attributed events, per client and day."""
+    """Distinct non-NULL order ids among attributed events (or their lines), per client and day."""
     return (attributed.groupBy("client_key", "date")
             .agg(F.count_distinct("order_id").alias("total_orders"))
             .withColumnRenamed("client_key", "client"))
@@ -43,12 +52,12 @@ def dedup_orders(attributed: DataFrame) -> DataFrame:
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
     """Sum of deduplicated totals per lower-cased client, day and currency."""
-    return (lines.groupBy(F.lower("client").alias("client"), "date", F.col("currency").alias("total_currency"))
+    return (lines.groupBy(F.col("client_key").alias("client"), "date", F.col("currency").alias("total_currency"))
             .agg(F.sum("order_total").alias("total_revenue")))
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str,
-                    rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+                    rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
     """Distinct non-NULL ``col`` per group: a HyperLogLog++ estimate, made exact for small groups.
 
     Every group gets a sketch estimate with relative standard deviation

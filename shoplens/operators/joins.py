@@ -56,11 +56,19 @@ def exposure_semi_join(events: DataFrame, exposed: DataFrame,
                        keys: Sequence[str] = ("client_key", "date", "visitor_id")) -> DataFrame:
     """Events whose visitor was exposed on the same client and calendar day.
 
-    ``exposed`` holds one row per (client, day, visitor); the semi join never
-    multiplies events and shuffles both sides on the full key, so one busy
-    client does not land in a single task.
+    ``exposed`` holds one row per (client, day, visitor), possibly with a
+    NULL visitor; events with a NULL key never match. The semi join never
+    multiplies events and hashes on the full key, visitor included, so one
+    busy client does not land in a single task. The keys compare null-safely
+    after NULL-keyed events are dropped: the result is that of plain
+    equality, but no NULL filter is pushed into ``exposed``, which keeps its
+    plan identical to other uses of the same visitor set and lets the
+    planner reuse that exchange instead of scanning the views again.
     """
-    return events.join(exposed.select(*keys), list(keys), "left_semi")
+    right = exposed.select(*[F.col(k).alias(f"__x_{k}") for k in keys])
+    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__x_{k}")) for k in keys])
+    return events.where(not_null).join(right, cond, "left_semi")
 
 
 def merge_metrics(spine: DataFrame, others: Sequence[DataFrame], keys: Sequence[str] = ("client", "date")) -> DataFrame:

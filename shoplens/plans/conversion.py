@@ -43,7 +43,8 @@ class Attribution:
     def __init__(self, views: DataFrame, orders: DataFrame):
         self.days = agg.visitor_days(views)
         self.exposed = agg.exposed_visitors(self.days)
-        self.attributed = exposure_semi_join(orders, self.exposed)
+        self.attributed = exposure_semi_join(orders, self.days)
+        self.lines = agg.attributed_lines(self.attributed)
 
     @classmethod
     def from_events(cls, page_views: DataFrame, order_events: DataFrame, product: str = PRODUCT,
@@ -57,13 +58,13 @@ class Attribution:
         return agg.daily_visitors(self.days)
 
     def orders(self) -> DataFrame:
-        return agg.daily_orders(self.attributed)
+        return agg.daily_orders(self.lines)
 
     def order_lines(self) -> DataFrame:
-        return agg.dedup_orders(self.attributed)
+        return self.lines.select("client", "date", "order_id", "order_total", "currency")
 
     def revenue(self) -> DataFrame:
-        return agg.daily_revenue(self.order_lines())
+        return agg.daily_revenue(self.lines)
 
     def report(self) -> DataFrame:
         """Visitors as the spine; orders and revenue left-joined on (client, day).

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "shoplens") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "shoplens",
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A local session with the settings the library assumes.
 
     UTC session time zone (event times are zone-less and capture times are UTC),
@@ -25,6 +26,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -20,7 +20,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app="shoplens-tests")
+    warehouse = tempfile.mkdtemp(prefix="shoplens-warehouse-")
+    session = local_session(cores=4, shuffle_partitions=4, app="shoplens-tests",
+                            conf={"spark.sql.warehouse.dir": warehouse})
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="shoplens-ckpt-")
         session.sparkContext.setCheckpointDir(folder)
