@@ -44,3 +44,24 @@ def utc_hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding a ``timestamp`` instant."""
     hour = F.lit(3_600_000_000)
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
+
+
+def day_sequence(start, end) -> Column:
+    """Array of every date from ``start`` to ``end`` inclusive."""
+    first, last = as_date(start), as_date(end)
+    return F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))
+
+
+def parse_day(c: Column) -> Column:
+    """``YYYY-MM-DD`` text to a date; malformed text gives NULL."""
+    return F.try_to_date(c, "yyyy-MM-dd") if hasattr(F, "try_to_date") else F.to_date(c, "yyyy-MM-dd")
+
+
+def format_day(c: Column) -> Column:
+    """A date or timestamp as ``YYYY-MM-DD`` text."""
+    return F.date_format(c, "yyyy-MM-dd")
+
+
+def next_day(c: Column) -> Column:
+    """The day after."""
+    return F.date_add(c, 1)

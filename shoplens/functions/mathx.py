@@ -30,3 +30,8 @@ def safe_ln(c: Column) -> Column:
 def round_half_up(c: Column, scale: int = 2) -> Column:
     """Decimal rounding half away from zero (``round`` on decimals)."""
     return F.round(c, scale)
+
+
+def strict_int(c: Column) -> Column:
+    """Cast to int; under ANSI mode a value that is not an integer raises instead of becoming NULL."""
+    return c.cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -74,3 +74,21 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str,
              .groupBy(*keys).agg(F.count_distinct(col).alias("__exact")))
     return (est.join(exact, keys, "left")
             .select(*keys, F.coalesce("__exact", "__est").cast("bigint").alias(out)))
+
+
+def stage_counts(df: DataFrame, rules: Sequence[tuple[str, Column]], passed: str = "passed",
+                 total: str = "total") -> DataFrame:
+    """Rows per stage in one pass: each row counts against the first rule it fails, else ``passed``.
+
+    ``rules`` is an ordered list of (stage name, predicate that is true when
+    the row fails the rule). Returns long rows (stage, rows): ``total``, one
+    per rule in order, then ``passed``; their counts add up to ``total``.
+    """
+    stage = F.lit(passed)
+    for name, fails in reversed(list(rules)):
+        stage = F.when(F.coalesce(fails, F.lit(False)), F.lit(name)).otherwise(stage)
+    names = [name for name, _ in rules] + [passed]
+    staged = df.select(stage.alias("__stage"))
+    wide = staged.agg(F.count("*").alias(total), *[F.count_if(F.col("__stage") == n).alias(n) for n in names])
+    return wide.select(F.inline(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).alias("rows"))
+                                          for n in [total] + names])))

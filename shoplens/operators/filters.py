@@ -66,3 +66,25 @@ def all_null(cols: Sequence[str]) -> Column:
 def missing_match_report(df: DataFrame, right_cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Rows whose enrichment columns are all NULL, projected to ``keep``."""
     return df.where(all_null(right_cols)).select(*keep)
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Every NaN in a float or double column becomes a real NULL; other columns pass through."""
+    cols = []
+    for field in df.schema.fields:
+        if field.dataType.typeName() in ("double", "float"):
+            c = F.col(field.name)
+            cols.append(F.when(~F.isnan(c), c).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)
+
+
+def conform_schema(df: DataFrame, mapping: Sequence[tuple[str, str | None, str]]) -> DataFrame:
+    """Project to a target schema by name: ``(target, source or None for a constant 0, type)`` per column.
+
+    Columns are bound by name, never by position, and cast to the target
+    type; a bad cast raises under ANSI mode instead of loading garbage.
+    """
+    return df.select(*[(F.lit(0) if source is None else F.col(source)).cast(kind).alias(target)
+                       for target, source, kind in mapping])

@@ -98,3 +98,20 @@ def keep_list_candidates(entries: DataFrame, keep: DataFrame, max_position: int
     kept = keep.select("owner_id", "user_name")
     return (entries.where((F.col("position") <= max_position) & (F.col("status") == status))
             .join(kept, ["owner_id", "user_name"], "left_anti"))
+
+
+def relationship_lookup(df: DataFrame, lookups: Sequence[tuple[str, DataFrame, str, Sequence[str], str]]) -> DataFrame:
+    """Follow optional foreign keys with chained left joins.
+
+    Each lookup is ``(foreign_key_column, table, key_column, fields, prefix)``:
+    ``df[foreign_key_column]`` is matched to ``table[key_column]`` and the
+    table's ``fields`` are added as ``prefix + field``. A lookup may use a
+    column added by an earlier one (site -> account -> parent account), and a
+    table may be joined to itself. A missing or NULL key gives NULL fields;
+    the key column of each table must be unique, so rows never multiply.
+    """
+    out = df
+    for fk, table, key, fields, prefix in lookups:
+        right = table.select(F.col(key).alias(f"{prefix}__key"), *[F.col(f).alias(f"{prefix}{f}") for f in fields])
+        out = out.join(right, out[fk] == right[f"{prefix}__key"], "left").drop(f"{prefix}__key")
+    return out

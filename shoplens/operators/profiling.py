@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.mathx import nan_to_null
+from shoplens.functions.stats import normal_quantile, t_two_sided_p
 from shoplens.operators.quantiles import exact_quantiles
 
 OTHER = "(Other)"
@@ -145,3 +146,29 @@ def pair_matrix(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 
 def sturges_bins(m: int) -> int:
     return int(math.ceil(math.log2(m) + 1)) if m > 0 else 0
+
+
+def correlation_test(df: DataFrame, x: Column, y: Column, level: float = 0.95) -> dict:
+    """Pearson correlation test of two columns over rows where both are defined.
+
+    The moments come from one aggregate pass; the test itself is a handful of
+    scalars on the driver. r is NULL when either column is constant or n < 2;
+    t = r sqrt((n - 2) / (1 - r^2)) on n - 2 degrees of freedom, with a
+    two-sided p-value; the interval is Fisher's z interval at ``level``.
+    """
+    xs, ys = nan_to_null(x), nan_to_null(y)
+    m = df.agg(F.regr_count(ys, xs).alias("n"), F.regr_sxx(ys, xs).alias("sxx"), F.regr_syy(ys, xs).alias("syy"),
+               F.regr_sxy(ys, xs).alias("sxy")).first()
+    n = int(m["n"] or 0)
+    out = {"n": n, "r": None, "t_stat": None, "df": n - 2, "p_value": None, "conf_low": None, "conf_high": None}
+    if n < 2 or not m["sxx"] or not m["syy"]:
+        return out
+    r = max(-1.0, min(1.0, m["sxy"] / math.sqrt(m["sxx"] * m["syy"])))
+    out["r"] = r
+    if n > 2:
+        t = math.copysign(math.inf, r) if abs(r) >= 1 else r * math.sqrt((n - 2) / (1 - r * r))
+        out["t_stat"], out["p_value"] = t, t_two_sided_p(t, n - 2)
+    if n > 3 and abs(r) < 1:
+        half = normal_quantile(0.5 + level / 2) / math.sqrt(n - 3)
+        out["conf_low"], out["conf_high"] = math.tanh(math.atanh(r) - half), math.tanh(math.atanh(r) + half)
+    return out

@@ -19,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.filters import all_null, conditional_override, eligible_accounts, exclude_value
+from shoplens.operators.aggregates import stage_counts
+from shoplens.operators.filters import (all_null, conditional_override, conform_schema, eligible_accounts,
+                                       exclude_value)
 from shoplens.operators.hierarchy import root_parents
 from shoplens.operators.joins import blocklist_anti_join, blocklist_semi_join, currency_convert
 from shoplens.sources.files import keyed_csv_sink, table_reload
@@ -121,20 +123,15 @@ def apply_account_rules(joined: DataFrame) -> DataFrame:
 def conform_target(df: DataFrame, rates: DataFrame) -> DataFrame:
     """Convert the booked amount and project to the 38 target columns, by name and type."""
     converted = currency_convert(df, "account_booked_amount", "account_currency", rates, "booked_amount_base")
-    cols = []
-    for name, source, kind in TARGET_COLUMNS:
-        value = F.lit(0) if source is None else F.col(source)
-        cols.append(value.cast(kind).alias(name))
-    return converted.select(*cols)
+    return conform_schema(converted, TARGET_COLUMNS)
 
 
-def load_stage(blocked: Column) -> Column:
-    """The first rule a joined row fails, or ``inserted``."""
+def load_rules(blocked: Column) -> list[tuple[str, Column]]:
+    """The load's rules in order, each as (stage name, "the row fails this rule")."""
     eligible = F.coalesce(F.col("account_type").isin(list(ELIGIBLE_TYPES)) | _is_partner(), F.lit(False))
-    return (F.when(blocked, F.lit("blocklisted"))
-            .when(F.col("account_id").eqNullSafe(F.lit(EXCLUDED_ACCOUNT)), F.lit("excluded"))
-            .when(~eligible, F.lit("skipped"))
-            .otherwise(F.lit("inserted")))
+    return [("blocklisted", blocked),
+            ("excluded", F.col("account_id").eqNullSafe(F.lit(EXCLUDED_ACCOUNT))),
+            ("skipped", ~eligible)]
 
 
 # --------------------------------------------------------------------------- inputs
@@ -232,16 +229,10 @@ def client_load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = inputs.blocklist.select(F.col("name").alias("__entry")).where(F.col("__entry").isNotNull()).distinct()
     joined = inputs.joined()
     flagged = joined.join(entries, joined["name"] == entries["__entry"], "left")
-    staged = flagged.select(load_stage(F.col("__entry").isNotNull()).alias("stage"))
-    stages = ["blocklisted", "excluded", "skipped", "inserted"]
-    per_stage = staged.agg(
-        F.count("*").alias("retrieved"),
-        *[F.count_if(F.col("stage") == s).alias(s) for s in stages])
-    long = per_stage.select(F.inline(F.array(
-        *[F.struct(F.lit(s).alias("stage"), F.col(s).alias("rows")) for s in ["retrieved"] + stages])))
+    per_stage = stage_counts(flagged, load_rules(F.col("__entry").isNotNull()), passed="inserted", total="retrieved")
     records = inputs.sites.agg(F.count("*").alias("rows")).select(F.lit("crm_records").alias("stage"), "rows")
     clients = inputs.clients.agg(F.count("*").alias("rows")).select(F.lit("clients").alias("stage"), "rows")
-    return records.unionByName(clients).unionByName(long)
+    return records.unionByName(clients).unionByName(per_stage)
 
 
 def client_root_parent(spark: SparkSession, data_dir: str) -> DataFrame:

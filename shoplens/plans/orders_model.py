@@ -10,15 +10,15 @@ NaN, or a log of a value <= 0) is left out and counted, not silently lost.
 from __future__ import annotations
 
 import logging
-import statistics
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.mathx import is_defined, nan_to_null, safe_ln
+from shoplens.functions.mathx import nan_to_null, safe_ln
 from shoplens.functions.stats import normal_quantile, t_two_sided_p
+from shoplens.operators.profiling import correlation_test
 from shoplens.operators.quantiles import exact_quantiles
 from shoplens.operators.regression import (CollinearError, LinearFit, fit_from_raw_row, ols_fit,
                                            ols_from_moments, raw_moment_columns, centred_moments)
@@ -75,14 +75,15 @@ def model_rows(spark: SparkSession, data_dir: str, category: str = CATEGORY) ->
 
 
 def fit_orders_model(spark: SparkSession, data_dir: str, category: str = CATEGORY) -> tuple[LinearFit, DataFrame]:
-    """Fit the model; returns the fit and the (persisted) model rows it used.
+    """Fit the model; returns the fit and the model rows it used (a lazy frame).
 
-    Fails when the predictors are collinear. The number of rows left out as
-    undefined is logged and kept on the fit.
+    Two aggregate passes over the rows (means with the count of rows left out
+    as undefined, then centred cross-products); nothing is cached, so no state
+    outlives the call. Fails when the predictors are collinear.
     """
     base = with_terms(base_rows(read_table(spark, data_dir, "product_stats"), category))
     counted = base.agg(F.count("*").alias("all"), F.count_if(all_terms_defined()).alias("used")).first()
-    rows = base.where(all_terms_defined()).persist()
+    rows = base.where(all_terms_defined())
     fit = ols_fit(rows, RESPONSE, list(TERM_NAMES))
     fit.left_out = int(counted["all"] - counted["used"])
     log.info("orders model: %d rows used, %d left out as undefined", fit.n, fit.left_out)
@@ -92,7 +93,6 @@ def fit_orders_model(spark: SparkSession, data_dir: str, category: str = CATEGOR
 def orders_model_fit(spark: SparkSession, data_dir: str, category: str = CATEGORY) -> DataFrame:
     """Each coefficient with its standard error, t value and two-sided p-value."""
     fit, rows = fit_orders_model(spark, data_dir, category)
-    rows.unpersist()
     return spark.createDataFrame(fit.coefficient_rows(), COEF_SCHEMA)
 
 
@@ -117,7 +117,6 @@ def orders_model_fit_stats(spark: SparkSession, data_dir: str, category: str = C
     fit, rows = fit_orders_model(spark, data_dir, category)
     resid = _residual_frame(fit, rows)
     q = exact_quantiles(resid, "residual", [0.0, 0.25, 0.5, 0.75, 1.0]).first()["quantiles"]
-    rows.unpersist()
     row = (fit.n, fit.df_resid, fit.r2, fit.adj_r2, fit.sigma, fit.f_stat, fit.f_p_value, *[float(v) for v in q])
     return spark.createDataFrame([row], "n bigint, df_resid bigint, r2 double, adj_r2 double, sigma double, "
                                         "f_stat double, f_p_value double, resid_min double, resid_q1 double, "
@@ -208,7 +207,6 @@ def predict(fit: LinearFit, df: DataFrame) -> DataFrame:
 def orders_forecast(spark: SparkSession, data_dir: str, category: str = CATEGORY) -> DataFrame:
     """Score every request with the fitted model."""
     fit, rows = fit_orders_model(spark, data_dir, category)
-    rows.unpersist()
     requests = read_table(spark, data_dir, "score_requests")
     return predict(fit, requests).select("request_id", "scenario", "product_views", "review_count", "avg_rating",
                                          "avg_price", "log_pred", "pred_orders")
@@ -292,19 +290,8 @@ def views_orders_correlation(spark: SparkSession, data_dir: str, category: str =
     is Fisher's z interval.
     """
     rows = base_rows(read_table(spark, data_dir, "product_stats"), category)
-    x, y = F.col("product_views").cast("double"), F.col("orders").cast("double")
-    m = rows.agg(F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
-                 F.regr_sxy(y, x).alias("sxy")).first()
-    n = int(m["n"] or 0)
-    r = t = p = lo = hi = None
-    if n >= 2 and m["sxx"] and m["syy"]:
-        r = max(-1.0, min(1.0, m["sxy"] / (m["sxx"] * m["syy"]) ** 0.5))
-        if n > 2:
-            t = float("inf") * (1 if r > 0 else -1) if abs(r) >= 1 else r * ((n - 2) / (1 - r * r)) ** 0.5
-            p = t_two_sided_p(t, n - 2)
-        if n > 3 and abs(r) < 1:
-            z = statistics.NormalDist().inv_cdf(0.5 + level / 2) / (n - 3) ** 0.5
-            lo, hi = float(np.tanh(np.arctanh(r) - z)), float(np.tanh(np.arctanh(r) + z))
+    res = correlation_test(rows, F.col("product_views"), F.col("orders"), level)
+    n, r, t, p, lo, hi = res["n"], res["r"], res["t_stat"], res["p_value"], res["conf_low"], res["conf_high"]
     return spark.createDataFrame([(n, r, t, n - 2, p, lo, hi)],
                                  "n bigint, r double, t_stat double, df bigint, p_value double, "
                                  "conf_low double, conf_high double")

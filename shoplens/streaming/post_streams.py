@@ -130,3 +130,19 @@ def post_stream_hourly_counts(spark: SparkSession, data_dir: str, timeout_second
     _finish(start_hourly_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint", f"{run}/landing"),
             timeout_seconds)
     return sinks.read_result(spark, f"{run}/out", HOURLY_SCHEMA).select("window_start", "posts", "lines")
+
+
+def stream_track(lines: DataFrame, terms, box=None) -> DataFrame:
+    """Track a stream of raw post lines: keep parsed posts with any term, or inside ``box`` when given.
+
+    On a live stream a term and a place are alternatives: a post qualifies by
+    either. Works on batch frames too, which is how the stream is tested.
+    """
+    from shoplens.functions.text import has_any_term
+
+    parsed = src.parse_lines(lines).where(F.col("__ok"))
+    flat = parsed.select(*src.flat_post_columns(), "seq", "captured_at")
+    keep = has_any_term(F.col("text"), list(terms))
+    if box is not None:
+        keep = keep | in_box(*box)
+    return flat.where(keep)
