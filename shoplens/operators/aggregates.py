@@ -65,11 +65,14 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str,
     register array per task). Groups whose estimate lies below twice
     ``exact_below`` are recounted exactly, touching only their own rows, so
     small counts come back exact while big groups never materialise their
-    distinct sets.
+    distinct sets. The list of small groups is broadcast when it is within
+    bound, so the recount never shuffles the rows of a hot group.
     """
+    from shoplens.operators.joins import bounded_broadcast
+
     keys = list(keys)
     est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("__est"))
-    small = est.where(F.col("__est") < 2 * exact_below).select(*keys)
+    small = bounded_broadcast(est.where(F.col("__est") < 2 * exact_below).select(*keys), max_rows=500_000)
     exact = (df.join(small, keys, "left_semi")
              .groupBy(*keys).agg(F.count_distinct(col).alias("__exact")))
     return (est.join(exact, keys, "left")

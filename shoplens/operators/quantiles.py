@@ -5,7 +5,8 @@ into one buffer, which does not survive a group holding a third of 100 TB.
 Here each wanted rank is first bracketed by ``percentile_approx`` (a
 mergeable summary with rank error at most m/accuracy). One more pass then
 counts, exactly, the values below each bracket and gathers only the values
-inside it, about 6 m/accuracy per bracket. The wanted order statistics are
+inside it, about 6 m/accuracy per bracket; the accuracy is raised for very
+large groups so that a bracket stays within a fixed size. The wanted order statistics are
 read from the sorted bracket by position, and any bracket that turns out not
 to contain its rank is retried with a finer summary.
 
@@ -26,7 +27,8 @@ from shoplens.session import checkpoint_root
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-                    accuracy: int = 20_000, max_rounds: int = 4) -> DataFrame:
+                    accuracy: int = 20_000, max_rounds: int = 4, max_bracket: int = 2_000_000,
+                    max_accuracy: int = 2_000_000) -> DataFrame:
     """Per group: ``present`` (non-NULL, non-NaN count) and ``quantiles``, one per prob, in order.
 
     Groups without any present value do not appear; callers that need them
@@ -58,9 +60,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
         for i in reversed(range(len(margins) - 1)):
             level = F.when(need <= F.lit(margins[i]), F.lit(i)).otherwise(level)
         start = level * (2 * n_probs) + 1
-        brackets = bounded_broadcast(approx.select(
+        brackets = approx.select(
             *key, "__m", F.slice("__b", start, n_probs).alias("__lo"),
-            F.slice("__b", start + n_probs, n_probs).alias("__hi")).checkpoint())
+            F.slice("__b", start + n_probs, n_probs).alias("__hi")).checkpoint()
+        # Each bracket holds about 6 m / accuracy values; refine the summary when the largest group
+        # would make one task gather more than ``max_bracket`` of them.
+        largest = brackets.agg(F.max("__m")).first()[0] or 0
+        if 6 * largest > max_bracket * accuracy and accuracy < max_accuracy:
+            accuracy = min(max_accuracy, -(-6 * largest // max_bracket))
+            continue
+        brackets = bounded_broadcast(brackets)
         placed = rows.join(brackets, key)
         below = placed.groupBy(*key).agg(F.array(*[
             F.count_if(F.col("__x") < F.element_at("__lo", i + 1)) for i in range(n_probs)]).alias("__below"))

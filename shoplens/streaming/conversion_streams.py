@@ -53,7 +53,8 @@ def start_daily_visitors(spark: SparkSession, data_dir: str, out_path: str, chec
               .groupBy("client", "date").agg(F.count("visitor_id").alias("total_visitors")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(batch.sparkSession, batch, out_path, ["client", "date"])
+        with sinks.held(batch) as rows_in:
+            sinks.upsert(rows_in.sparkSession, rows_in, out_path, ["client", "date"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
@@ -92,14 +93,14 @@ def start_daily_revenue(spark: SparkSession, data_dir: str, out_path: str, check
         "order_total")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        sinks.land(batch, batch_id, landing)
-        days = sinks.touched_days(batch)
-        if not days:
-            return
-        keys = batch.select("client", "date").distinct()
-        rows = sinks.landed(session, landing, days).join(keys, ["client", "date"], "left_semi")
-        sinks.upsert(session, _revenue_rows(rows), out_path, ["client", "date"])
+        with sinks.held(batch) as rows_in:
+            session = rows_in.sparkSession
+            days = sinks.land(rows_in, batch_id, landing)
+            if not days:
+                return
+            keys = rows_in.select("client", "date").distinct()
+            rows = sinks.landed(session, landing, days).join(keys, ["client", "date"], "left_semi")
+            sinks.upsert(session, _revenue_rows(rows), out_path, ["client", "date"])
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
@@ -149,16 +150,17 @@ def start_conversion_report(spark: SparkSession, data_dir: str, out_path: str, c
     events = _as_events(views, "view").unionByName(_as_events(orders, "order"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        sinks.land(batch, batch_id, landing)
-        days = sinks.touched_days(batch)
-        if not days:
-            return
-        keys = batch.select("client_key", "date").distinct()
-        rows = sinks.landed(session, landing, days).join(keys, ["client_key", "date"], "left_semi")
-        report = Attribution(rows.where(F.col("kind") == "view"), rows.where(F.col("kind") == "order")).report()
-        changed = keys.withColumnRenamed("client_key", "client")
-        sinks.upsert(session, report.join(changed, ["client", "date"], "left_semi"), out_path, ["client", "date"])
+        with sinks.held(batch) as rows_in:
+            session = rows_in.sparkSession
+            days = sinks.land(rows_in, batch_id, landing)
+            if not days:
+                return
+            keys = rows_in.select("client_key", "date").distinct()
+            rows = sinks.landed(session, landing, days).join(keys, ["client_key", "date"], "left_semi")
+            report = Attribution(rows.where(F.col("kind") == "view"), rows.where(F.col("kind") == "order")).report()
+            changed = keys.withColumnRenamed("client_key", "client")
+            sinks.upsert(session, report.join(changed, ["client", "date"], "left_semi"), out_path,
+                         ["client", "date"])
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()

@@ -110,16 +110,16 @@ def start_hourly_counts(spark: SparkSession, data_dir: str, out_path: str, check
     matched = matched.withColumn("date", utc_date(F.col("window_start")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        sinks.land(batch, batch_id, landing)
-        days = sinks.touched_days(batch)
-        if not days:
-            return
-        hours = batch.select("window_start").distinct()
-        rows = sinks.landed(session, landing, days).join(hours, ["window_start"], "left_semi")
-        counts = rows.groupBy("window_start", "date").agg(
-            F.count_distinct("post_id").alias("posts"), F.count_distinct("seq").alias("lines"))
-        sinks.upsert(session, counts, out_path, ["window_start"])
+        with sinks.held(batch) as rows_in:
+            session = rows_in.sparkSession
+            days = sinks.land(rows_in, batch_id, landing)
+            if not days:
+                return
+            hours = rows_in.select("window_start").distinct()
+            rows = sinks.landed(session, landing, days).join(hours, ["window_start"], "left_semi")
+            counts = rows.groupBy("window_start", "date").agg(
+                F.count_distinct("post_id").alias("posts"), F.count_distinct("seq").alias("lines"))
+            sinks.upsert(session, counts, out_path, ["window_start"])
 
     writer = matched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()

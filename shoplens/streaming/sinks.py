@@ -4,20 +4,36 @@ Structured Streaming may run a micro-batch again after a failure, so every
 write here is keyed by the batch or by the output key and can be repeated
 without changing the result:
 
-* ``land`` writes a batch's rows under ``date=<day>/batch_id=<n>``, replacing
-  only that batch's partitions;
+* ``land`` appends a batch's rows under ``date=<day>``, tagged with the batch
+  id; readers deduplicate, so a replayed batch adds nothing;
 * ``upsert`` replaces the rows of the keys a batch changed, rewriting only the
   day partitions those keys live in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch cached while ``foreachBatch`` runs several actions on it.
+
+    Without it every action would recompute the batch from the source,
+    stateful operators included. The cache is dropped when the batch is done;
+    if an executor is lost, Spark recomputes the lost blocks from the batch.
+    """
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -25,11 +41,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def land(batch: DataFrame, batch_id: int, path: str, partition: str = "date") -> None:
-    """Append a micro-batch's rows to a landing table, idempotently per batch."""
+def land(batch: DataFrame, batch_id: int, path: str, partition: str = "date",
+         rows_per_file: int = 1_000_000) -> list:
+    """Append a micro-batch's rows to a landing table by day; returns the batch's days.
+
+    A batch replayed after a failure lands its rows again. Every recompute
+    over landed rows deduplicates them (distinct visitor-days, event ids,
+    line numbers), so a second copy changes no result.
+
+    Each day's rows are spread over ceil(rows / ``rows_per_file``) hash
+    buckets, so a quiet day lands as one file while a busy day (a backfill,
+    or one day holding most of the batch) is still written by many tasks.
+    """
+    per_day = {r[0]: r[1] for r in batch.groupBy(partition).count().collect()}
+    if not per_day:
+        return []
+    files = F.lit(1)
+    for day, rows in per_day.items():
+        n = max(1, -(-rows // rows_per_file))
+        if n > 1:
+            files = F.when(F.col(partition) == F.lit(day), F.lit(n)).otherwise(files)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in batch.columns]), files)
     (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition, "batch_id").parquet(path))
+     .repartition(F.col(partition), bucket)
+     .write.mode("append").partitionBy(partition).parquet(path))
+    return list(per_day)
 
 
 def landed(spark: SparkSession, path: str, days: Sequence) -> DataFrame:
@@ -51,7 +87,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     """
     updates = updates.checkpoint()
     if not path_exists(spark, path):
-        updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+        _write_days(updates, path, partition)
         return
     days = touched_days(updates, partition)
     if not days:
@@ -59,7 +95,17 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     old = spark.read.parquet(path).where(F.col(partition).isin(days))
     changed = updates.select(*keys).distinct()
     merged = old.join(changed, list(keys), "left_anti").unionByName(updates, allowMissingColumns=True).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    _write_days(merged, path, partition)
+
+
+def _write_days(df: DataFrame, path: str, partition: str) -> None:
+    """Rewrite the day partitions present in ``df``, one file per day.
+
+    The rows are aggregated report rows (a few per key and day), so one task
+    per day is small; it keeps the table from filling with tiny files.
+    """
+    (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
 
 
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -111,3 +111,20 @@ def test_stream_track_term_or_box(spark):
     box = (-97.825270, 30.234782, -97.673521, 30.324765)
     assert sorted(r.post_id for r in stream_track(df, ["#deal"], box).collect()) == [1, 2]
     assert sorted(r.post_id for r in stream_track(df, ["#deal"]).collect()) == [1]
+
+
+def test_exact_quantiles_match_numpy_with_small_brackets(spark):
+    import numpy as np
+
+    from shoplens.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    values = np.round(rng.lognormal(2, 1, 30_000), 2)
+    groups = rng.integers(0, 2, values.size)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, values)], "g int, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, ["g"], accuracy=500, max_bracket=200).collect()}
+    for g in (0, 1):
+        x = values[groups == g]
+        assert got[g].present == x.size
+        assert got[g].quantiles == pytest.approx(list(np.quantile(x, probs)), abs=1e-12)

@@ -17,9 +17,11 @@ STREAM_QUERIES = [
 
 
 @pytest.mark.parametrize("module,name", STREAM_QUERIES)
-def test_streams_match_reference_sql(spark, sf0001, module, name):
-    df = getattr(module, name)(spark, sf0001)
-    assert_same(df, duck(sf0001), reference_sql(name))
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_streams_match_reference_sql(spark, request, module, name, which):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(module, name)(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql(name))
 
 
 def split_table(src_dir, name, parts):
