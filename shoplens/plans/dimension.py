@@ -159,8 +159,16 @@ def active_shard_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_site_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat CRM site rows: the site's own fields, then the account's, prefixed ``account_``."""
-    sites = site_records(read_table(spark, data_dir, "crm_site_pages"))
+    """Flat CRM site rows: the site's own fields, then the account's, prefixed ``account_``.
+
+    Fails when a query's pages do not add up to its ``total_size`` (a lost
+    or truncated page), before any row is returned.
+    """
+    pages = read_table(spark, data_dir, "crm_site_pages")
+    mismatches = check_record_counts(pages)
+    if mismatches:
+        raise ValueError(f"CRM pages do not add up to total_size: {mismatches}")
+    sites = site_records(pages)
     return sites.select(
         "response_id", "site_id", "site_name", "name_key", "account_id", "platform", "receive_curations",
         "account_name", "account_type", "account_vertical", "account_booked_amount", "account_currency",
