@@ -126,21 +126,25 @@ def exposed_visitors(spark: SparkSession, data_dir: str, product: str = PRODUCT,
 
 def daily_visitors(spark: SparkSession, data_dir: str, product: str = PRODUCT,
                    start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Exact distinct visitors who saw the feature, per client and day (0 when all lack a visitor id)."""
     return _attribution(spark, data_dir, product=product, start=start, end=end).visitors()
 
 
 def daily_orders(spark: SparkSession, data_dir: str, product: str = PRODUCT,
                  start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Distinct order ids of exposed visitors' order events, per client and day."""
     return _attribution(spark, data_dir, product=product, start=start, end=end).orders()
 
 
 def exposed_order_lines(spark: SparkSession, data_dir: str, product: str = PRODUCT,
                         start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Distinct attributed order lines on the raw client: day, order id, total and currency."""
     return _attribution(spark, data_dir, product=product, start=start, end=end).order_lines()
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, product: str = PRODUCT,
                   start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Sum of attributed order lines per client, day and currency (NULL currency is a group)."""
     return _attribution(spark, data_dir, product=product, start=start, end=end).revenue().select(
         "client", "date", "total_currency", "total_revenue")
 

@@ -155,6 +155,7 @@ class ClientInputs:
 # --------------------------------------------------------------------------- queries
 
 def active_shard_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enabled top-level clients of every shard, with the lower-cased name."""
     return active_clients(read_table(spark, data_dir, "shard_clients"))
 
 
@@ -176,6 +177,7 @@ def crm_site_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_site_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active clients left-joined to CRM sites on the lower-cased name, before any rule."""
     inputs = ClientInputs(spark, data_dir)
     return inputs.joined().select("cluster", "id", "name", "site_id", "account_id", "account_type")
 
@@ -187,6 +189,7 @@ def blocklist_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booked_amount_in_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's account booked amount, converted to the reporting currency."""
     sites = site_records(read_table(spark, data_dir, "crm_site_pages"))
     converted = currency_convert(sites, "account_booked_amount", "account_currency",
                                  read_table(spark, data_dir, "fx_rates"), "amount_base")
@@ -210,6 +213,7 @@ def duplicate_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_sites_without_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM sites whose lower-cased name matches no active client (NULL names included)."""
     inputs = ClientInputs(spark, data_dir)
     names = inputs.clients.select(F.col("name").alias("__client_name")).where(F.col("__client_name").isNotNull())
     return (inputs.sites.join(names, inputs.sites["name_key"] == names["__client_name"], "left_anti")

@@ -19,6 +19,7 @@ FOLLOWING = "Following"
 
 
 def follow_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, user name and button status of every entry of the saved follow-list pages."""
     return html_list_extract(read_table(spark, data_dir, "follow_pages"))
 
 

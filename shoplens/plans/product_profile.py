@@ -25,6 +25,7 @@ def approx_product_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_category_summary(spark: SparkSession, data_dir: str, top: int = 6) -> DataFrame:
+    """Counts of the commonest retailer and category values, the rest pooled as (Other)."""
     return profiling.category_summary(read_table(spark, data_dir, "product_stats"), TEXT, top)
 
 

@@ -108,6 +108,7 @@ def start_daily_revenue(spark: SparkSession, data_dir: str, out_path: str, check
 
 def order_stream_daily_revenue(spark: SparkSession, data_dir: str, timeout_seconds: float | None = None
                                ) -> DataFrame:
+    """Run the revenue stream over everything available and return the maintained table."""
     run = run_folder(spark, "order_stream_daily_revenue")
     _finish(start_daily_revenue(spark, data_dir, f"{run}/out", f"{run}/checkpoint", f"{run}/landing"),
             timeout_seconds)
@@ -168,6 +169,7 @@ def start_conversion_report(spark: SparkSession, data_dir: str, out_path: str, c
 
 def conversion_stream_report(spark: SparkSession, data_dir: str, timeout_seconds: float | None = None
                              ) -> DataFrame:
+    """Run the conversion-report stream over everything available and return the maintained report."""
     run = run_folder(spark, "conversion_stream_report")
     _finish(start_conversion_report(spark, data_dir, f"{run}/out", f"{run}/checkpoint", f"{run}/landing"),
             timeout_seconds)

@@ -126,6 +126,7 @@ def start_hourly_counts(spark: SparkSession, data_dir: str, out_path: str, check
 
 
 def post_stream_hourly_counts(spark: SparkSession, data_dir: str, timeout_seconds: float | None = None) -> DataFrame:
+    """Run the hourly-counts stream over everything available and return the maintained counts."""
     run = run_folder(spark, "post_stream_hourly_counts")
     _finish(start_hourly_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint", f"{run}/landing"),
             timeout_seconds)
