@@ -128,3 +128,14 @@ def test_exact_quantiles_match_numpy_with_small_brackets(spark):
         x = values[groups == g]
         assert got[g].present == x.size
         assert got[g].quantiles == pytest.approx(list(np.quantile(x, probs)), abs=1e-12)
+
+
+def test_enrich_left_join_null_keys(spark):
+    from shoplens.operators.joins import enrich_left_join
+
+    left = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
+    right = spark.createDataFrame([("a", "s1"), ("a", "s2"), (None, "s3")], "key string, site string")
+    plain = sorted((r.id, r.site or "") for r in enrich_left_join(left, right, "name", "key").collect())
+    assert plain == [(1, "s1"), (1, "s2"), (2, "")]
+    safe = sorted((r.id, r.site) for r in enrich_left_join(left, right, "name", "key", null_safe=True).collect())
+    assert safe == [(1, "s1"), (1, "s2"), (2, "s3")]
