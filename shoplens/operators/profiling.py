@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.mathx import nan_to_null
 from shoplens.functions.stats import normal_quantile, t_two_sided_p
 from shoplens.operators.quantiles import exact_quantiles
+from shoplens.session import checkpoint_root
 
 OTHER = "(Other)"
 
@@ -55,9 +56,11 @@ def category_summary(df: DataFrame, cols: Sequence[str], top: int = 6, name: str
     The ``row_number <= top`` filter plans as a per-column group limit, so only
     a few candidates per task reach the final sort.
     """
+    checkpoint_root(df.sparkSession)
     long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("string").alias("value"))
                                         for c in cols])))
-    counts = long.groupBy(name, "value").agg(F.count("*").alias("rows"))
+    # One row per distinct value: checkpointed, since three branches read it.
+    counts = long.groupBy(name, "value").agg(F.count("*").alias("rows")).checkpoint()
     present = counts.where(F.col("value").isNotNull())
     order = Window.partitionBy(name).orderBy(F.desc("rows"), F.asc("value"))
     kept = present.withColumn("__r", F.row_number().over(order)).where(F.col("__r") <= top).drop("__r")
@@ -82,18 +85,20 @@ def histogram(long: DataFrame, name: str = "variable") -> DataFrame:
     bins are closed on the right and the lowest value goes to bin 1. Every bin
     from 1 to the highest occupied one is reported, empty ones included.
     """
+    checkpoint_root(long.sparkSession)
     stats = long.groupBy(name).agg(F.count("*").alias("__m"), F.min("value").alias("__min"),
                                    F.max("value").alias("__max"))
     k = F.ceil(F.log2(F.col("__m").cast("double")) + 1)
     raw = (F.col("__max") - F.col("__min")) / k
     width = F.when(F.col("__max") == F.col("__min"), F.lit(1.0)).otherwise(nice_width(raw))
     stats = stats.withColumn("__w", width).withColumn("__lo", F.floor(F.col("__min") / F.col("__w")) * F.col("__w"))
-    edges = stats.select(name, "__w", "__lo")
+    # A few rows per variable, read by two branches: checkpoint instead of recomputing the pass over the data.
+    edges = stats.select(name, "__w", "__lo").checkpoint()
     placed = long.join(F.broadcast(edges), name)
     b = F.greatest(F.ceil((F.col("value") - F.col("__lo")) / F.col("__w")), F.lit(1))
     # Guard against a quotient rounded just above an integer: a value on an edge belongs to the lower bin.
     b = F.when((b > 1) & (F.col("value") <= F.col("__lo") + (b - 1) * F.col("__w")), b - 1).otherwise(b)
-    counts = placed.groupBy(name, b.cast("int").alias("bin")).agg(F.count("*").alias("rows"))
+    counts = placed.groupBy(name, b.cast("int").alias("bin")).agg(F.count("*").alias("rows")).checkpoint()
     top = counts.groupBy(name).agg(F.max("bin").alias("__top"))
     grid = (top.join(F.broadcast(edges), name)
             .select(name, "__w", "__lo", F.explode(F.sequence(F.lit(1), F.col("__top"))).alias("bin")))
@@ -105,8 +110,9 @@ def histogram(long: DataFrame, name: str = "variable") -> DataFrame:
 
 def scatter_grid(long: DataFrame, bins: int = 20, name: str = "variable") -> DataFrame:
     """Counts and mean y on a bins x bins grid per variable, over (name, x, y) rows with x and y defined."""
+    checkpoint_root(long.sparkSession)
     stats = long.groupBy(name).agg(F.min("x").alias("__x0"), F.max("x").alias("__x1"),
-                                   F.min("y").alias("__y0"), F.max("y").alias("__y1"))
+                                   F.min("y").alias("__y0"), F.max("y").alias("__y1")).checkpoint()
     placed = long.join(F.broadcast(stats), name)
 
     def cut(v, lo, hi):
