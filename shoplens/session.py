@@ -12,7 +12,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     """A local session with the settings the library assumes.
 
     UTC session time zone (event times are zone-less and capture times are UTC),
-    adaptive execution with skew-join splitting, and no web UI.
+    adaptive execution with skew-join splitting, checkpoint files removed once
+    nothing refers to them, and no web UI.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -24,6 +25,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
     )
     for key, value in (conf or {}).items():

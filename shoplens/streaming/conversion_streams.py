@@ -39,7 +39,8 @@ VISITORS_SCHEMA = "client string, date date, total_visitors bigint"
 
 
 def start_daily_visitors(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str,
-                         product: str = PRODUCT, once: bool = True) -> StreamingQuery:
+                         product: str = PRODUCT, once: bool = True,
+                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Distinct visitors who saw the feature per client and day, upserted into ``out_path``.
 
     Built-in streaming state: deduplication on (client, day, visitor) and a
@@ -47,7 +48,8 @@ def start_daily_visitors(spark: SparkSession, data_dir: str, out_path: str, chec
     state keeps every visitor-day, which is what "never drop a late row"
     costs; a RocksDB state store keeps it off the heap.
     """
-    views = stream_table(spark, data_dir, "page_views").where(F.lower("product") == F.lit(product.lower()))
+    views = stream_table(spark, data_dir, "page_views", files_per_trigger).where(
+        F.lower("product") == F.lit(product.lower()))
     keyed = views.select(F.lower("client").alias("client"), F.to_date("ts").alias("date"), "visitor_id")
     counts = (keyed.dropDuplicates(["client", "date", "visitor_id"])
               .groupBy("client", "date").agg(F.count("visitor_id").alias("total_visitors")))
@@ -81,14 +83,14 @@ def _revenue_rows(events: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str, landing: str,
-                        once: bool = True) -> StreamingQuery:
+                        once: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Revenue per client, day and currency, redeliveries counted once, upserted into ``out_path``.
 
     Redelivered events are dropped by streaming deduplication on ``txn_id``.
     Distinct order counts are not a streaming aggregate, so each micro-batch
     lands its events by day and recomputes only the client-days it touched.
     """
-    events = stream_table(spark, data_dir, "order_events").dropDuplicates(["txn_id"]).select(
+    events = stream_table(spark, data_dir, "order_events", files_per_trigger).dropDuplicates(["txn_id"]).select(
         "txn_id", F.lower("client").alias("client"), F.to_date("ts").alias("date"), "currency", "order_id",
         "order_total")
 
@@ -135,8 +137,8 @@ def _as_events(df: DataFrame, kind: str) -> DataFrame:
 
 
 def start_conversion_report(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str, landing: str,
-                            product: str = PRODUCT, start=SPAN_START, end=SPAN_END, once: bool = True
-                            ) -> StreamingQuery:
+                            product: str = PRODUCT, start=SPAN_START, end=SPAN_END, once: bool = True,
+                            files_per_trigger: int | None = None) -> StreamingQuery:
     """The all-client conversion report, with every changed client-day replaced as events arrive.
 
     Page views (of the product) and order events in the range are unioned
@@ -145,9 +147,10 @@ def start_conversion_report(spark: SparkSession, data_dir: str, out_path: str, c
     with exactly the batch definition of exposure and attribution, and
     replaces those client-days in the output.
     """
-    views = stream_table(spark, data_dir, "page_views").where(
+    views = stream_table(spark, data_dir, "page_views", files_per_trigger).where(
         in_whole_days(F.col("ts"), start, end) & (F.lower("product") == F.lit(product.lower())))
-    orders = stream_table(spark, data_dir, "order_events").where(in_whole_days(F.col("ts"), start, end))
+    orders = stream_table(spark, data_dir, "order_events", files_per_trigger).where(
+        in_whole_days(F.col("ts"), start, end))
     events = _as_events(views, "view").unionByName(_as_events(orders, "order"))
 
     def write(batch: DataFrame, batch_id: int) -> None:

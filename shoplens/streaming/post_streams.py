@@ -29,18 +29,19 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "true", "multiLine":
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "encoding": "UTF-8"}
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.parse_lines(stream_table(spark, data_dir, "post_captures"))
+def _lines(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    return src.parse_lines(stream_table(spark, data_dir, "post_captures", files_per_trigger))
 
 
 def start_post_export(spark: SparkSession, data_dir: str, out_path: str, quarantine_path: str, checkpoint: str,
-                      term: str = TRACKED_TERM, once: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                      term: str = TRACKED_TERM, once: bool = True,
+                      files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Append matching posts, flattened, to CSV part files; lines that do not parse go to quarantine.
 
     Every line stands alone: a post captured twice is exported twice, each
     with its own ``seq``.
     """
-    lines = _lines(spark, data_dir)
+    lines = _lines(spark, data_dir, files_per_trigger)
     flat = lines.where(F.col("__ok")).select(*src.flat_post_columns(hashtags_as_text=True), "seq")
     matched = flat.where(has_term(F.col("text"), term)).select(*EXPORT_COLUMNS)
     bad = lines.where(~F.col("__ok")).select("seq", "captured_at", "payload")
@@ -70,9 +71,10 @@ CAPTURE_SCHEMA = "seq bigint, captured_at timestamp, payload string"
 
 
 def start_post_capture(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str,
-                       term: str = TRACKED_TERM, box=BOX, once: bool = True) -> StreamingQuery:
+                       term: str = TRACKED_TERM, box=BOX, once: bool = True,
+                       files_per_trigger: int | None = None) -> StreamingQuery:
     """Append raw lines that parse and carry the term, or whose coordinates lie in the box, as JSON lines."""
-    lines = _lines(spark, data_dir)
+    lines = _lines(spark, data_dir, files_per_trigger)
     parsed = lines.where(F.col("__ok")).select(
         "seq", "captured_at", "payload", F.col("__post.text").alias("text"),
         F.col("__post.coordinates.lon").alias("lon"), F.col("__post.coordinates.lat").alias("lat"))
@@ -97,14 +99,15 @@ HOURLY_SCHEMA = "window_start timestamp, posts bigint, lines bigint, date date"
 
 
 def start_hourly_counts(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str, landing: str,
-                        term: str = TRACKED_TERM, once: bool = True) -> StreamingQuery:
+                        term: str = TRACKED_TERM, once: bool = True,
+                        files_per_trigger: int | None = None) -> StreamingQuery:
     """Distinct matching posts and matching lines per UTC hour of creation, revised as lines arrive.
 
     Matching lines are landed by day; each micro-batch recounts only the
     hours it touched (distinct post ids and distinct line numbers, so a
     replayed batch cannot double-count) and upserts them.
     """
-    lines = _lines(spark, data_dir).where(F.col("__ok"))
+    lines = _lines(spark, data_dir, files_per_trigger).where(F.col("__ok"))
     matched = lines.where(has_term(F.col("__post.text"), term)).select(
         "seq", F.col("__post.id").alias("post_id"), utc_hour_start(F.col("__created")).alias("window_start"))
     matched = matched.withColumn("date", utc_date(F.col("window_start")))

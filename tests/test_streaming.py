@@ -95,3 +95,19 @@ def test_upsert_replaces_only_changed_keys(spark):
     sinks.upsert(spark, second, path, ["k", "date"])
     rows = sorted((r.k, str(r.date), r.v) for r in spark.read.parquet(path).collect())
     assert rows == [("a", "2024-01-01", 10), ("a", "2024-01-02", 3), ("b", "2024-01-01", 2)]
+
+
+def test_one_file_per_batch_revises_days_like_the_batch_job(spark, sf0001):
+    folder, v_files = split_table(sf0001, "page_views", 3)
+    _, o_files = split_table(sf0001, "order_events", 3)
+    for path, part in v_files:
+        pq.write_table(part, path)
+    for path, part in o_files:
+        pq.write_table(part, os.path.join(folder, os.path.basename(path)))
+    run = tempfile.mkdtemp(prefix="shoplens-run-")
+    q = conversion_streams.start_conversion_report(spark, folder, f"{run}/out", f"{run}/ckpt", f"{run}/landing",
+                                                   files_per_trigger=1)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 3
+    got = spark.read.parquet(f"{run}/out").select(*conversion.REPORT_COLUMNS)
+    assert rows_of_spark(got) == rows_of_spark(conversion.conversion_report_all_clients(spark, sf0001))
