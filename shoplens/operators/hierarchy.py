@@ -55,7 +55,8 @@ def root_parents(nodes: DataFrame, group: str = "cluster", key: str = "client_id
         stepped = stepped.select(
             group, key,
             F.col("t_status").alias("status"),
-            F.when(done_target, F.lit(None)).otherwise(F.col("t_jump")).cast(state.schema["jump"].dataType).alias("jump"),
+            F.when(done_target, F.lit(None)).otherwise(F.col("t_jump"))
+            .cast(state.schema["jump"].dataType).alias("jump"),
             (F.col("dist") + F.col("t_dist")).alias("dist"),
             F.col("t_root").alias("root"))
         state = state.where(F.col("status") != _OPEN).unionByName(stepped).checkpoint()

@@ -136,8 +136,9 @@ def pair_matrix(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     for i, a in enumerate(names):
         for b in names[i + 1:]:
             tag = f"{a}__{b}"
-            aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n_{tag}"), F.regr_sxx(F.col(b), F.col(a)).alias(f"xx_{tag}"),
-                     F.regr_syy(F.col(b), F.col(a)).alias(f"yy_{tag}"), F.regr_sxy(F.col(b), F.col(a)).alias(f"xy_{tag}")]
+            ya, xa = F.col(b), F.col(a)
+            aggs += [F.regr_count(ya, xa).alias(f"n_{tag}"), F.regr_sxx(ya, xa).alias(f"xx_{tag}"),
+                     F.regr_syy(ya, xa).alias(f"yy_{tag}"), F.regr_sxy(ya, xa).alias(f"xy_{tag}")]
             pairs.append((a, b, tag))
     wide = cols.agg(*aggs)
     rows = []

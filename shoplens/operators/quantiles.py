@@ -93,7 +93,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
         if combined.where(~F.col("__ok")).isEmpty():
             out = combined.groupBy(*key).agg(
                 F.first("__m").alias("present"),
-                F.transform(F.array_sort(F.collect_list(F.struct("__j", "__q"))), lambda s: s["__q"]).alias("quantiles"))
+                F.transform(F.array_sort(F.collect_list(F.struct("__j", "__q"))),
+                            lambda item: item["__q"]).alias("quantiles"))
             return out.drop("__all") if not groups else out
         accuracy *= 10
     raise RuntimeError("quantile brackets did not converge")
