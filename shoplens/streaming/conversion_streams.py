@@ -84,11 +84,11 @@ def _revenue_rows(events: DataFrame) -> DataFrame:
 
 def start_daily_revenue(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str, landing: str,
                         once: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
-    """Revenue per client, day and currency, redeliveries counted once, upserted into ``out_path``.
+    """Revenue per client, day and currency, redeliveries counted once, kept up to date in ``out_path``.
 
     Redelivered events are dropped by streaming deduplication on ``txn_id``.
     Distinct order counts are not a streaming aggregate, so each micro-batch
-    lands its events by day and recomputes only the client-days it touched.
+    lands its events by day and recomputes only the days it touched, in full.
     """
     events = stream_table(spark, data_dir, "order_events", files_per_trigger).dropDuplicates(["txn_id"]).select(
         "txn_id", F.lower("client").alias("client"), F.to_date("ts").alias("date"), "currency", "order_id",
@@ -98,11 +98,8 @@ def start_daily_revenue(spark: SparkSession, data_dir: str, out_path: str, check
         with sinks.held(batch) as rows_in:
             session = rows_in.sparkSession
             days = sinks.land(rows_in, batch_id, landing)
-            if not days:
-                return
-            keys = rows_in.select("client", "date").distinct()
-            rows = sinks.landed(session, landing, days).join(keys, ["client", "date"], "left_semi")
-            sinks.upsert(session, _revenue_rows(rows), out_path, ["client", "date"])
+            if days:
+                sinks.replace_days(_revenue_rows(sinks.landed(session, landing, days)), out_path)
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
@@ -143,9 +140,9 @@ def start_conversion_report(spark: SparkSession, data_dir: str, out_path: str, c
 
     Page views (of the product) and order events in the range are unioned
     into one stream and landed by day. Each micro-batch recomputes the report
-    of the client-days it touched from the landed rows of those days only,
-    with exactly the batch definition of exposure and attribution, and
-    replaces those client-days in the output.
+    of the days it touched from the landed rows of those days only, with
+    exactly the batch definition of exposure and attribution, and replaces
+    those days in the output; every changed client-day is replaced with them.
     """
     views = stream_table(spark, data_dir, "page_views", files_per_trigger).where(
         in_whole_days(F.col("ts"), start, end) & (F.lower("product") == F.lit(product.lower())))
@@ -157,14 +154,10 @@ def start_conversion_report(spark: SparkSession, data_dir: str, out_path: str, c
         with sinks.held(batch) as rows_in:
             session = rows_in.sparkSession
             days = sinks.land(rows_in, batch_id, landing)
-            if not days:
-                return
-            keys = rows_in.select("client_key", "date").distinct()
-            rows = sinks.landed(session, landing, days).join(keys, ["client_key", "date"], "left_semi")
-            report = Attribution(rows.where(F.col("kind") == "view"), rows.where(F.col("kind") == "order")).report()
-            changed = keys.withColumnRenamed("client_key", "client")
-            sinks.upsert(session, report.join(changed, ["client", "date"], "left_semi"), out_path,
-                         ["client", "date"])
+            if days:
+                rows = sinks.landed(session, landing, days)
+                views, orders = rows.where(F.col("kind") == "view"), rows.where(F.col("kind") == "order")
+                sinks.replace_days(Attribution(views, orders).report(), out_path)
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()

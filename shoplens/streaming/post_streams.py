@@ -103,9 +103,9 @@ def start_hourly_counts(spark: SparkSession, data_dir: str, out_path: str, check
                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Distinct matching posts and matching lines per UTC hour of creation, revised as lines arrive.
 
-    Matching lines are landed by day; each micro-batch recounts only the
-    hours it touched (distinct post ids and distinct line numbers, so a
-    replayed batch cannot double-count) and upserts them.
+    Matching lines are landed by day; each micro-batch recounts the days it
+    touched (distinct post ids and distinct line numbers, so a replayed batch
+    cannot double-count) and replaces those days in the output.
     """
     lines = _lines(spark, data_dir, files_per_trigger).where(F.col("__ok"))
     matched = lines.where(has_term(F.col("__post.text"), term)).select(
@@ -116,13 +116,10 @@ def start_hourly_counts(spark: SparkSession, data_dir: str, out_path: str, check
         with sinks.held(batch) as rows_in:
             session = rows_in.sparkSession
             days = sinks.land(rows_in, batch_id, landing)
-            if not days:
-                return
-            hours = rows_in.select("window_start").distinct()
-            rows = sinks.landed(session, landing, days).join(hours, ["window_start"], "left_semi")
-            counts = rows.groupBy("window_start", "date").agg(
-                F.count_distinct("post_id").alias("posts"), F.count_distinct("seq").alias("lines"))
-            sinks.upsert(session, counts, out_path, ["window_start"])
+            if days:
+                counts = sinks.landed(session, landing, days).groupBy("window_start", "date").agg(
+                    F.count_distinct("post_id").alias("posts"), F.count_distinct("seq").alias("lines"))
+                sinks.replace_days(counts, out_path)
 
     writer = matched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()

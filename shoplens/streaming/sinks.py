@@ -6,8 +6,9 @@ without changing the result:
 
 * ``land`` appends a batch's rows under ``date=<day>``, tagged with the batch
   id; readers deduplicate, so a replayed batch adds nothing;
-* ``upsert`` replaces the rows of the keys a batch changed, rewriting only the
-  day partitions those keys live in.
+* ``replace_days`` rewrites whole day partitions recomputed from landed rows;
+* ``upsert`` replaces the rows of the keys a batch changed (for state-store
+  updates that carry only changed keys), rewriting only their day partitions.
 """
 
 from __future__ import annotations
@@ -108,6 +109,17 @@ def _write_days(df: DataFrame, path: str, partition: str) -> None:
      .partitionBy(partition).parquet(path))
 
 
+def replace_days(rows: DataFrame, path: str, partition: str = "date") -> None:
+    """Replace every day partition present in ``rows`` with exactly these rows.
+
+    Used when each touched day is recomputed in full from landed data: the
+    output day is then a function of the landed rows alone, so a batch that
+    is replayed after a crash (even one in the middle of the commit) rewrites
+    the same days with the same rows.
+    """
+    _write_days(rows, path, partition)
+
+
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The output table, or an empty frame of ``schema`` when nothing was written."""
     if path_exists(spark, path):
