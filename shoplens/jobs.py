@@ -19,8 +19,10 @@ JOB_NAMES = {
     conversion: ("conversion_report", "conversion_report_all_clients", "conversion_metric_extracts",
                  "exposed_visitors", "daily_visitors", "daily_orders", "exposed_order_lines", "daily_revenue",
                  "named_metric_set", "conversion_by_product_feature", "order_currency_mix",
-                 "approx_daily_visitors", "approx_client_reach", "late_page_views", "order_id_conflicts"),
+                 "approx_daily_visitors", "approx_client_reach", "late_page_views", "order_id_conflicts",
+                 "client_conversion_summary"),
     dimension: ("client_dimension_load", "missing_site_report", "client_load_stage_counts", "crm_site_records",
+                "crm_page_audit",
                 "active_shard_clients", "client_site_matches", "blocklist_removed_rows", "booked_amount_in_base",
                 "duplicate_client_names", "crm_sites_without_client", "client_root_parent",
                 "traffic_without_client", "clients_without_traffic"),

@@ -259,3 +259,36 @@ def named_metric_set(spark: SparkSession, data_dir: str, metrics: Mapping[str, s
 
     return run_metric_set(spark, data_dir, metrics or DEFAULT_METRICS,
                           client=client, product=product, start=start, end=end)
+
+
+def client_conversion_summary(spark: SparkSession, data_dir: str, product: str = PRODUCT,
+                              start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Per client over the range: active days, exposed and buying visitor-days, orders and converted revenue.
+
+    ``visitor_days`` counts (day, visitor) pairs with a qualifying view;
+    ``buyer_days`` those with an attributed order event; ``conversion_rate``
+    is their ratio. ``orders`` counts distinct order ids over the whole range.
+    Revenue sums the attributed order lines, each converted to the reporting
+    currency and rounded to cents; lines without a total or a rate are
+    counted in ``unconverted_lines``.
+    """
+    from shoplens.operators.joins import currency_convert
+
+    a = _attribution(spark, data_dir, product=product, start=start, end=end)
+    exposure = a.days.groupBy("client_key").agg(
+        F.count_distinct("date").alias("active_days"), F.count("visitor_id").alias("visitor_days"))
+    buyers = (a.attributed.select("client_key", "date", "visitor_id").distinct()
+              .groupBy("client_key").agg(F.count("*").alias("buyer_days")))
+    lines = currency_convert(a.lines, "order_total", "currency", read_table(spark, data_dir, "fx_rates"),
+                             "total_base", out_type="decimal(38,2)")
+    money = lines.groupBy("client_key").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("total_base").cast("decimal(38,2)").alias("revenue_base"),
+        F.count_if(F.col("total_base").isNull()).alias("unconverted_lines"))
+    out = exposure.join(buyers, "client_key", "left").join(money, "client_key", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        F.col("client_key").alias("client"), "active_days", "visitor_days",
+        F.coalesce("buyer_days", zero).alias("buyer_days"), F.coalesce("orders", zero).alias("orders"),
+        "revenue_base", F.coalesce("unconverted_lines", zero).alias("unconverted_lines"),
+        F.try_divide(F.coalesce("buyer_days", zero), F.col("visitor_days")).cast("double").alias("conversion_rate"))

@@ -25,7 +25,7 @@ from shoplens.operators.filters import (all_null, conditional_override, conform_
 from shoplens.operators.hierarchy import root_parents
 from shoplens.operators.joins import blocklist_anti_join, blocklist_semi_join, currency_convert
 from shoplens.sources.files import keyed_csv_sink, table_reload
-from shoplens.sources.records import check_record_counts, explode_records, flatten_records
+from shoplens.sources.records import check_record_counts, explode_records, flatten_records, page_audit
 from shoplens.sources.tables import SITE_FLAGS, read_table
 
 log = logging.getLogger(__name__)
@@ -176,6 +176,11 @@ def crm_site_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_parent_name", "account_owner_name", "account_director_name", "account_partner_name")
 
 
+def crm_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CRM query: pages, records read, declared total and whether the paging is complete."""
+    return page_audit(read_table(spark, data_dir, "crm_site_pages"))
+
+
 def client_site_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active clients left-joined to CRM sites on the lower-cased name, before any rule."""
     inputs = ClientInputs(spark, data_dir)

@@ -72,13 +72,12 @@ def nested_records_scan(spark: SparkSession, path: str, schema: StructType | str
     return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path))
 
 
-def check_record_counts(pages: DataFrame) -> list[tuple]:
-    """Check that every query's pages add up to its ``total_size``.
+def page_audit(pages: DataFrame) -> DataFrame:
+    """Per CRM query: its first response id, pages, records read, declared total and whether they agree.
 
     A query's pages run in ``response_id`` order up to and including the page
     marked ``done``. Only page metadata is examined (one small row per page of
-    records), and only mismatching queries are brought back.
-    Returns the mismatches as ``(first_response_id, total_size, records_read)``.
+    records), ordered by one window over those metadata rows.
     """
     from pyspark.sql import Window
 
@@ -86,7 +85,22 @@ def check_record_counts(pages: DataFrame) -> list[tuple]:
     ordered = Window.orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
     meta = meta.withColumn("query_no", F.coalesce(F.sum(F.col("done").cast("int")).over(ordered), F.lit(0)))
     per_query = meta.groupBy("query_no").agg(
-        F.min("response_id").alias("first_response_id"), F.max("total_size").alias("total_size"),
-        F.min("total_size").alias("min_total"), F.sum("n").alias("records_read"))
-    bad = per_query.where((F.col("total_size") != F.col("records_read")) | (F.col("min_total") != F.col("total_size")))
+        F.min("response_id").alias("first_response_id"), F.count("*").alias("pages"),
+        F.sum("n").cast("bigint").alias("records_read"), F.max("total_size").alias("total_size"),
+        F.min("total_size").alias("__min_total"), F.max(F.col("done").cast("int")).alias("__done"))
+    complete = ((F.col("records_read") == F.col("total_size")) & (F.col("__min_total") == F.col("total_size"))
+                & (F.col("__done") == 1))
+    return per_query.select("first_response_id", "pages", "records_read", "total_size", complete.alias("complete"))
+
+
+def check_record_counts(pages: DataFrame) -> list[tuple]:
+    """Check that every query's pages add up to its ``total_size`` and end with a ``done`` page.
+
+    A query's pages run in ``response_id`` order up to and including the page
+    marked ``done``. Only page metadata is examined (one small row per page of
+    records), and only mismatching queries are brought back.
+    Returns the mismatches as ``(first_response_id, total_size, records_read)``.
+    """
+    audit = page_audit(pages)
+    bad = audit.where(~F.col("complete"))
     return [tuple(r) for r in bad.select("first_response_id", "total_size", "records_read").collect()]

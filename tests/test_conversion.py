@@ -17,3 +17,10 @@ def test_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     df = getattr(conversion, name)(spark, data_dir)
     assert_same(df, duck(data_dir), reference_sql(name))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_client_conversion_summary(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    df = conversion.client_conversion_summary(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql("client_conversion_summary"))

@@ -39,3 +39,11 @@ def test_conversion_by_vertical(spark, request, which):
     data_dir = request.getfixturevalue(which)
     df = vertical_revenue.conversion_by_vertical(spark, data_dir)
     assert_same(df, duck(data_dir), reference_sql("conversion_by_vertical"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_crm_page_audit(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    df = dimension.crm_page_audit(spark, data_dir)
+    assert_same(df, duck(data_dir), reference_sql("crm_page_audit"))
+    assert all(r.complete for r in df.collect())
