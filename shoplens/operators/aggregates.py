@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,13 +57,20 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
             .agg(F.sum("order_total").alias("total_revenue")))
 
 
+def sketch_lg_k(rsd: float) -> int:
+    """log2 of the HLL register count whose relative standard error (1.04 / sqrt(K)) is at most ``rsd``."""
+    return max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
+
+
 def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str,
                     rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
-    """Distinct non-NULL ``col`` per group: a HyperLogLog++ estimate, made exact for small groups.
+    """Distinct non-NULL ``col`` per group: an HLL sketch estimate, made exact for small groups.
 
-    Every group gets a sketch estimate with relative standard deviation
-    ``rsd`` (map-side partial sketches, so a hot group costs one small
-    register array per task). Groups whose estimate lies below twice
+    Every group gets a DataSketches HLL estimate with relative standard error
+    at most ``rsd``; partial sketches are merged map-side, and a small group
+    is kept as a compact list of hashed values rather than a full register
+    array, so many small groups stay cheap while a hot group costs one
+    fixed-size sketch per task. Groups whose estimate lies below twice
     ``exact_below`` are recounted exactly, touching only their own rows, so
     small counts come back exact while big groups never materialise their
     distinct sets. The list of small groups is broadcast when it is within
@@ -71,7 +79,8 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str,
     from shoplens.operators.joins import bounded_broadcast
 
     keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("__est"))
+    sketch = F.hll_sketch_agg(F.col(col), sketch_lg_k(rsd))
+    est = df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias("__est"))
     small = bounded_broadcast(est.where(F.col("__est") < 2 * exact_below).select(*keys), max_rows=500_000)
     exact = (df.join(small, keys, "left_semi")
              .groupBy(*keys).agg(F.count_distinct(col).alias("__exact")))
