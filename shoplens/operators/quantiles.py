@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.mathx import is_defined
-from shoplens.operators.joins import bounded_broadcast
 from shoplens.session import checkpoint_root
 
 
+# Bracket tables with at most this many groups (one small row each) are broadcast to the rows.
+BROADCAST_GROUPS = 100_000
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
                     accuracy: int = 20_000, max_rounds: int = 4, max_bracket: int = 2_000_000,
                     max_accuracy: int = 2_000_000) -> DataFrame:
@@ -65,11 +68,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
             F.slice("__b", start + n_probs, n_probs).alias("__hi")).checkpoint()
         # Each bracket holds about 6 m / accuracy values; refine the summary when the largest group
         # would make one task gather more than ``max_bracket`` of them.
-        largest = brackets.agg(F.max("__m")).first()[0] or 0
+        sizes = brackets.agg(F.max("__m").alias("largest"), F.count("*").alias("groups")).first()
+        largest = sizes["largest"] or 0
         if 6 * largest > max_bracket * accuracy and accuracy < max_accuracy:
             accuracy = min(max_accuracy, -(-6 * largest // max_bracket))
             continue
-        brackets = bounded_broadcast(brackets)
+        if sizes["groups"] <= BROADCAST_GROUPS:
+            brackets = F.broadcast(brackets)
         placed = rows.join(brackets, key)
         below = placed.groupBy(*key).agg(F.array(*[
             F.count_if(F.col("__x") < F.element_at("__lo", i + 1)) for i in range(n_probs)]).alias("__below"))
