@@ -88,3 +88,11 @@ def conform_schema(df: DataFrame, mapping: Sequence[tuple[str, str | None, str]]
     """
     return df.select(*[(F.lit(0) if source is None else F.col(source)).cast(kind).alias(target)
                        for target, source, kind in mapping])
+
+
+def model_subset(df: DataFrame, category: str | None, positive: str = "orders",
+                 category_col: str = "category") -> DataFrame:
+    """Rows of one category (exact match; any non-NULL category when ``category`` is None) with ``positive`` > 0."""
+    rows = df.where(F.col(positive) > 0)
+    cat = F.col(category_col)
+    return rows.where(cat == F.lit(category)) if category is not None else rows.where(cat.isNotNull())

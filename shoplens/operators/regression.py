@@ -186,3 +186,24 @@ def fit_from_raw_row(row: Mapping, names: Sequence[str]) -> LinearFit:
     means = sums / n
     cross = prods - n * np.outer(means, means)
     return ols_from_moments(names, n, means, cross)
+
+
+def simple_regression(df: DataFrame, y: Column, x: Column) -> dict:
+    """Least squares of ``y`` on one predictor over rows where both are defined, in one aggregate pass.
+
+    Returns n, intercept, slope, r2 and the slope's two-sided p-value (t on
+    n - 2 degrees of freedom); values that cannot be computed are None.
+    """
+    from shoplens.functions.mathx import nan_to_null
+
+    ys, xs = nan_to_null(y), nan_to_null(x)
+    got = df.agg(F.regr_count(ys, xs).alias("n"), F.regr_intercept(ys, xs).alias("b0"),
+                 F.regr_slope(ys, xs).alias("b1"), F.regr_r2(ys, xs).alias("r2"),
+                 F.regr_sxx(ys, xs).alias("sxx"), F.regr_syy(ys, xs).alias("syy")).first()
+    n, b1, r2 = int(got["n"] or 0), got["b1"], got["r2"]
+    p = None
+    if n > 2 and b1 is not None and got["sxx"]:
+        rss = max(got["syy"] * (1.0 - (r2 if r2 is not None else 0.0)), 0.0)
+        se = math.sqrt(rss / (n - 2) / got["sxx"])
+        p = t_two_sided_p(b1 / se if se > 0 else math.copysign(math.inf, b1), n - 2)
+    return {"n": n, "intercept": got["b0"], "slope": b1, "r2": r2, "slope_p_value": p}

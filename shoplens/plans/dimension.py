@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import stage_counts
-from shoplens.operators.filters import (all_null, conditional_override, conform_schema, eligible_accounts,
-                                       exclude_value)
+from shoplens.operators.filters import (conditional_override, conform_schema, eligible_accounts, exclude_value,
+                                       missing_match_report)
 from shoplens.operators.hierarchy import root_parents
 from shoplens.operators.joins import blocklist_anti_join, blocklist_semi_join, currency_convert
 from shoplens.sources.files import keyed_csv_sink, table_reload
@@ -228,8 +228,7 @@ def crm_sites_without_client(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active, non-blocklisted clients whose joined site and account columns are all NULL."""
     inputs = ClientInputs(spark, data_dir)
-    rows = inputs.after_blocklist()
-    return rows.where(all_null(site_columns(inputs.sites))).select("cluster", "id", "name")
+    return missing_match_report(inputs.after_blocklist(), site_columns(inputs.sites), ["cluster", "id", "name"])
 
 
 def client_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +313,7 @@ def run_client_dimension(spark: SparkSession, data_dir: str, target_table: str,
     after = inputs.after_blocklist().persist()
     try:
         run_day = (run_date or dt.date.today()).isoformat()
-        report = after.where(all_null(site_columns(inputs.sites))).select("cluster", "id", "name")
+        report = missing_match_report(after, site_columns(inputs.sites), ["cluster", "id", "name"])
         keyed_csv_sink(report.withColumn("run_date", F.lit(run_day)), report_root, ["run_date"])
         counts = {r["stage"]: int(r["rows"]) for r in client_load_stage_counts(spark, data_dir).collect()}
         log.info("client load stage counts: %s", counts)

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.mathx import nan_to_null, safe_ln
-from shoplens.functions.stats import normal_quantile, t_two_sided_p
+from shoplens.functions.stats import normal_quantile
 from shoplens.operators.profiling import correlation_test
 from shoplens.operators.quantiles import exact_quantiles
-from shoplens.operators.regression import (CollinearError, LinearFit, fit_from_raw_row, ols_fit,
-                                           ols_from_moments, raw_moment_columns, centred_moments)
+from shoplens.operators.filters import model_subset
+from shoplens.operators.regression import (CollinearError, LinearFit, centred_moments, fit_from_raw_row, ols_fit,
+                                           ols_from_moments, raw_moment_columns, simple_regression)
 from shoplens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -51,10 +52,7 @@ def base_rows(product_stats: DataFrame, category: str | None = CATEGORY) -> Data
 
     Rows equal in (product_id, month) are copies, so keeping any one is exact.
     """
-    rows = product_stats.where(F.col("orders") > 0)
-    rows = rows.where(F.col("category") == F.lit(category)) if category is not None else rows.where(
-        F.col("category").isNotNull())
-    return rows.dropDuplicates(["product_id", "month"])
+    return model_subset(product_stats, category).dropDuplicates(["product_id", "month"])
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
@@ -145,23 +143,12 @@ def orders_model_qq(spark: SparkSession, data_dir: str, category: str = CATEGORY
 def orders_simple_regressions(spark: SparkSession, data_dir: str, category: str = CATEGORY) -> DataFrame:
     """ln(orders) on ln(product_views), and ln(orders) on unlogged average price, in one aggregate pass."""
     rows = base_rows(read_table(spark, data_dir, "product_stats"), category)
-    y = F.ln(F.col("orders").cast("double"))
+    y = safe_ln(F.col("orders"))
     specs = {"log_views": safe_ln(F.col("product_views")), "price": nan_to_null(F.col("avg_price"))}
-    aggs = []
-    for name, x in specs.items():
-        aggs += [F.regr_count(y, x).alias(f"{name}_n"), F.regr_intercept(y, x).alias(f"{name}_b0"),
-                 F.regr_slope(y, x).alias(f"{name}_b1"), F.regr_r2(y, x).alias(f"{name}_r2"),
-                 F.regr_sxx(y, x).alias(f"{name}_sxx"), F.regr_syy(y, x).alias(f"{name}_syy")]
-    got = rows.agg(*aggs).first()
     out = []
-    for name in specs:
-        n, b0, b1, r2 = got[f"{name}_n"], got[f"{name}_b0"], got[f"{name}_b1"], got[f"{name}_r2"]
-        p = None
-        if n and n > 2 and b1 is not None and got[f"{name}_sxx"]:
-            rss = max(got[f"{name}_syy"] * (1.0 - (r2 if r2 is not None else 0.0)), 0.0)
-            se = (rss / (n - 2) / got[f"{name}_sxx"]) ** 0.5
-            p = t_two_sided_p(b1 / se if se > 0 else float("inf"), n - 2)
-        out.append((name, int(n or 0), b0, b1, r2, p))
+    for name, x in specs.items():
+        fit = simple_regression(rows, y, x)
+        out.append((name, fit["n"], fit["intercept"], fit["slope"], fit["r2"], fit["slope_p_value"]))
     return spark.createDataFrame(out, "model string, n bigint, intercept double, slope double, r2 double, "
                                       "slope_p_value double")
 
