@@ -140,3 +140,22 @@ def test_jdbc_round_trip_with_embedded_derby(spark):
 
     with pytest.raises(RuntimeError, match="shard 3"):
         files.sharded_scan({1: lambda: df, 3: broken})
+
+
+def test_missing_shard_fails_the_load(spark, sf0001, scratch):
+    shards = pq.read_table(os.path.join(sf0001, "shard_clients.parquet"))
+    mask = [c != 7 for c in shards.column("cluster").to_pylist()]
+    data = copy_with(sf0001, {"shard_clients": shards.filter(pa.array(mask))})
+    with pytest.raises(RuntimeError, match=r"shards without rows: \[7\]"):
+        dimension.run_client_dimension(spark, data, "client_dim_noshard", f"{scratch}/m")
+
+
+def test_incomplete_crm_paging_is_refused(spark, sf001):
+    pages = pq.read_table(os.path.join(sf001, "crm_site_pages.parquet"))
+    assert pages.num_rows > 1
+    # Drop the last page, as if the query had been cut off.
+    data = copy_with(sf001, {"crm_site_pages": pages.slice(0, pages.num_rows - 1)})
+    with pytest.raises(ValueError, match="do not add up"):
+        dimension.crm_site_records(spark, data)
+    audit = dimension.crm_page_audit(spark, data).collect()
+    assert not any(r.complete for r in audit)
