@@ -32,23 +32,26 @@ def enrich_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     return left.join(right, cond, "left")
 
 
-def blocklist_anti_join(df: DataFrame, blocklist: DataFrame, key: str, list_key: str = "name") -> DataFrame:
-    """Rows of ``df`` whose ``key`` equals no list entry exactly; NULL keys stay.
+def blocklist_entries(blocklist: DataFrame, list_key: str = "name") -> DataFrame:
+    """The non-NULL entries of a blocklist as column ``__entry``, after checking the list is not empty.
 
-    Raises when the list is empty: an empty list almost always means the list
-    failed to load, and loading everything would then be wrong.
+    An empty list almost always means the list failed to load, and loading
+    everything would then be wrong, so it raises instead.
     """
     if blocklist.isEmpty():
         raise ValueError("the blocklist is empty; refusing to continue")
-    entries = blocklist.select(F.col(list_key).alias("__entry")).where(F.col("__entry").isNotNull())
+    return blocklist.select(F.col(list_key).alias("__entry")).where(F.col("__entry").isNotNull())
+
+
+def blocklist_anti_join(df: DataFrame, blocklist: DataFrame, key: str, list_key: str = "name") -> DataFrame:
+    """Rows of ``df`` whose ``key`` equals no list entry exactly; NULL keys stay. Raises on an empty list."""
+    entries = blocklist_entries(blocklist, list_key)
     return df.join(entries, df[key] == entries["__entry"], "left_anti")
 
 
 def blocklist_semi_join(df: DataFrame, blocklist: DataFrame, key: str, list_key: str = "name") -> DataFrame:
     """Rows of ``df`` that the blocklist removes (the complement of ``blocklist_anti_join``)."""
-    if blocklist.isEmpty():
-        raise ValueError("the blocklist is empty; refusing to continue")
-    entries = blocklist.select(F.col(list_key).alias("__entry")).where(F.col("__entry").isNotNull())
+    entries = blocklist_entries(blocklist, list_key)
     return df.join(entries, df[key] == entries["__entry"], "left_semi")
 
 

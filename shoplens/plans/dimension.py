@@ -23,7 +23,7 @@ from shoplens.operators.aggregates import stage_counts
 from shoplens.operators.filters import (conditional_override, conform_schema, eligible_accounts, exclude_value,
                                        missing_match_report)
 from shoplens.operators.hierarchy import root_parents
-from shoplens.operators.joins import blocklist_anti_join, blocklist_semi_join, currency_convert
+from shoplens.operators.joins import blocklist_anti_join, blocklist_entries, blocklist_semi_join, currency_convert
 from shoplens.sources.files import keyed_csv_sink, table_reload
 from shoplens.sources.records import check_record_counts, explode_records, flatten_records, page_audit
 from shoplens.sources.tables import SITE_FLAGS, read_table
@@ -240,9 +240,7 @@ def client_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per load stage, each joined row counted against the first rule it fails."""
     inputs = ClientInputs(spark, data_dir)
-    if inputs.blocklist.isEmpty():
-        raise ValueError("the blocklist is empty; refusing to continue")
-    entries = inputs.blocklist.select(F.col("name").alias("__entry")).where(F.col("__entry").isNotNull()).distinct()
+    entries = blocklist_entries(inputs.blocklist).distinct()
     joined = inputs.joined()
     flagged = joined.join(entries, joined["name"] == entries["__entry"], "left")
     per_stage = stage_counts(flagged, load_rules(F.col("__entry").isNotNull()), passed="inserted", total="retrieved")
