@@ -1,5 +1,8 @@
 """Physical-plan checks: the shapes that would not survive a large cluster."""
 
+import contextlib
+import io
+
 import pytest
 
 from shoplens.plans import conversion, dimension, follows, posts, product_profile
@@ -13,8 +16,15 @@ BATCH = [
 ]
 
 
+def explained(df, mode: str = "formatted") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
+
+
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return explained(df, "simple")
 
 
 @pytest.mark.parametrize("module,name", BATCH)
@@ -24,17 +34,12 @@ def test_no_cartesian_product_or_python_rows(spark, sf0001, module, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
-def formatted(spark, df) -> str:
-    return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-
-
 def test_time_range_reaches_the_scan(spark, sf0001):
-    plan = formatted(spark, conversion.conversion_report(spark, sf0001))
+    plan = explained(conversion.conversion_report(spark, sf0001))
     assert "GreaterThanOrEqual(ts,2024-01-01T00:00)" in plan and "LessThan(ts,2024-04-01T00:00)" in plan
     assert "page_url" not in plan
 
 
 def test_top_values_are_limited_before_the_shuffle(spark, sf0001):
-    df = product_profile.product_category_summary(spark, sf0001)
-    plan = df._jdf.queryExecution().sparkPlan().toString()
+    plan = explained(product_profile.product_category_summary(spark, sf0001), "simple")
     assert plan.count("WindowGroupLimit") >= 2
