@@ -141,6 +141,11 @@ def centred_moments(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray
     if n == 0:
         raise CollinearError("no rows to fit")
     means = np.array([float(first[f"m{i}"]) for i in range(len(cols))])
+    return n, means, centred_cross_products(df, cols, means)
+
+
+def centred_cross_products(df: DataFrame, cols: Sequence[str], means: np.ndarray) -> np.ndarray:
+    """Sums of products of deviations from the given means, one aggregate pass."""
     d = [F.col(c) - F.lit(float(means[i])) for i, c in enumerate(cols)]
     sums = [F.sum(d[i] * d[j]).alias(f"s{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
     second = df.agg(*sums).first()
@@ -148,7 +153,7 @@ def centred_moments(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray
     for i in range(len(cols)):
         for j in range(i, len(cols)):
             cross[i, j] = cross[j, i] = float(second[f"s{i}_{j}"])
-    return n, means, cross
+    return cross
 
 
 def ols_fit(df: DataFrame, y: str, xs: Sequence[str]) -> LinearFit:

@@ -21,8 +21,8 @@ from shoplens.functions.stats import normal_quantile
 from shoplens.operators.profiling import correlation_test
 from shoplens.operators.quantiles import exact_quantiles
 from shoplens.operators.filters import model_subset
-from shoplens.operators.regression import (CollinearError, LinearFit, centred_moments, fit_from_raw_row, ols_fit,
-                                           ols_from_moments, raw_moment_columns, simple_regression)
+from shoplens.operators.regression import (CollinearError, LinearFit, centred_cross_products, centred_moments,
+                                           fit_from_raw_row, ols_from_moments, raw_moment_columns, simple_regression)
 from shoplens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -80,17 +80,24 @@ def fit_orders_model(spark: SparkSession, data_dir: str, category: str = CATEGOR
     outlives the call. Fails when the predictors are collinear.
     """
     base = with_terms(base_rows(read_table(spark, data_dir, "product_stats"), category))
-    counted = base.agg(F.count("*").alias("all"), F.count_if(all_terms_defined()).alias("used")).first()
-    rows = base.where(all_terms_defined())
-    fit = ols_fit(rows, RESPONSE, list(TERM_NAMES))
-    fit.left_out = int(counted["all"] - counted["used"])
+    defined = all_terms_defined()
+    cols = list(TERM_NAMES) + [RESPONSE]
+    first = base.agg(F.count("*").alias("all"), F.count_if(defined).alias("used"),
+                     *[F.avg(F.when(defined, F.col(c))).alias(c) for c in cols]).first()
+    if not first["used"]:
+        raise CollinearError("no model rows with every predictor defined")
+    rows = base.where(defined)
+    means = np.array([float(first[c]) for c in cols])
+    cross = centred_cross_products(rows, cols, means)
+    fit = ols_from_moments(list(TERM_NAMES), int(first["used"]), means, cross)
+    fit.left_out = int(first["all"] - first["used"])
     log.info("orders model: %d rows used, %d left out as undefined", fit.n, fit.left_out)
     return fit, rows
 
 
 def orders_model_fit(spark: SparkSession, data_dir: str, category: str = CATEGORY) -> DataFrame:
     """Each coefficient with its standard error, t value and two-sided p-value."""
-    fit, rows = fit_orders_model(spark, data_dir, category)
+    fit, _ = fit_orders_model(spark, data_dir, category)
     return spark.createDataFrame(fit.coefficient_rows(), COEF_SCHEMA)
 
 
@@ -193,7 +200,7 @@ def predict(fit: LinearFit, df: DataFrame) -> DataFrame:
 
 def orders_forecast(spark: SparkSession, data_dir: str, category: str = CATEGORY) -> DataFrame:
     """Score every request with the fitted model."""
-    fit, rows = fit_orders_model(spark, data_dir, category)
+    fit, _ = fit_orders_model(spark, data_dir, category)
     requests = read_table(spark, data_dir, "score_requests")
     return predict(fit, requests).select("request_id", "scenario", "product_views", "review_count", "avg_rating",
                                          "avg_price", "log_pred", "pred_orders")
