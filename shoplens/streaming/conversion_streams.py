@@ -38,27 +38,33 @@ def _trigger(writer, once: bool):
 VISITORS_SCHEMA = "client string, date date, total_visitors bigint"
 
 
-def start_daily_visitors(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str,
+def start_daily_visitors(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str, landing: str,
                          product: str = PRODUCT, once: bool = True,
                          files_per_trigger: int | None = None) -> StreamingQuery:
-    """Distinct visitors who saw the feature per client and day, upserted into ``out_path``.
-
-    Built-in streaming state: deduplication on (client, day, visitor) and a
-    count per (client, day), emitted in update mode. Without a watermark the
-    state keeps every visitor-day, which is what "never drop a late row"
-    costs; a RocksDB state store keeps it off the heap.
+    """Distinct visitors who saw the feature per client and day, kept up to date in ``out_path``.
+
+    Streaming deduplication state keeps every (client, day, visitor) seen, so
+    a redelivered or replayed view adds nothing. Each micro-batch lands only
+    its new visitor-days and recounts the days it touched from the landed
+    rows, replacing those days in the output: the output is a function of the
+    landed rows, so a batch replayed after a crash repairs it. Without a
+    watermark the state keeps every visitor-day, which is what "never drop a
+    late row" costs; a RocksDB state store keeps it off the heap.
     """
     views = stream_table(spark, data_dir, "page_views", files_per_trigger).where(
         F.lower("product") == F.lit(product.lower()))
     keyed = views.select(F.lower("client").alias("client"), F.to_date("ts").alias("date"), "visitor_id")
-    counts = (keyed.dropDuplicates(["client", "date", "visitor_id"])
-              .groupBy("client", "date").agg(F.count("visitor_id").alias("total_visitors")))
+    fresh = keyed.dropDuplicates(["client", "date", "visitor_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with sinks.held(batch) as rows_in:
-            sinks.upsert(rows_in.sparkSession, rows_in, out_path, ["client", "date"])
+            days = sinks.land(rows_in, batch_id, landing)
+            if days:
+                counts = sinks.landed(rows_in.sparkSession, landing, days).groupBy("client", "date").agg(
+                    F.count_distinct("visitor_id").alias("total_visitors"))
+                sinks.replace_days(counts, out_path)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = fresh.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
 
 
@@ -66,7 +72,8 @@ def page_view_stream_daily_visitors(spark: SparkSession, data_dir: str, timeout_
                                     ) -> DataFrame:
     """Run the daily-visitors stream over everything available and return the maintained table."""
     run = run_folder(spark, "page_view_stream_daily_visitors")
-    _finish(start_daily_visitors(spark, data_dir, f"{run}/out", f"{run}/checkpoint"), timeout_seconds)
+    _finish(start_daily_visitors(spark, data_dir, f"{run}/out", f"{run}/checkpoint", f"{run}/landing"),
+            timeout_seconds)
     return sinks.read_result(spark, f"{run}/out", VISITORS_SCHEMA).select("client", "date", "total_visitors")
 
 

@@ -61,11 +61,12 @@ def test_visitor_stream_restart_counts_once(spark, sf0001):
     run = tempfile.mkdtemp(prefix="shoplens-run-")
     for path, part in files:
         pq.write_table(part, path)
-        q = conversion_streams.start_daily_visitors(spark, folder, f"{run}/out", f"{run}/ckpt")
+        q = conversion_streams.start_daily_visitors(spark, folder, f"{run}/out", f"{run}/ckpt", f"{run}/land")
         q.awaitTermination()
     # Replaying the last file's rows changes nothing: redelivered events add nothing.
     pq.write_table(files[-1][1], os.path.join(folder, "page_views-replay.parquet"))
-    conversion_streams.start_daily_visitors(spark, folder, f"{run}/out", f"{run}/ckpt").awaitTermination()
+    conversion_streams.start_daily_visitors(spark, folder, f"{run}/out", f"{run}/ckpt",
+                                           f"{run}/land").awaitTermination()
     got = spark.read.parquet(f"{run}/out").select("client", "date", "total_visitors")
     assert_same(got, duck(sf0001), reference_sql("page_view_stream_daily_visitors"))
 
