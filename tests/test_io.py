@@ -159,3 +159,34 @@ def test_incomplete_crm_paging_is_refused(spark, sf001):
         dimension.crm_site_records(spark, data)
     audit = dimension.crm_page_audit(spark, data).collect()
     assert not any(r.complete for r in audit)
+
+
+def test_client_matched_only_to_an_empty_site_is_reported_not_loaded(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    pages = read_table(spark, sf0001, "crm_site_pages")
+    clients = dimension.active_shard_clients(spark, sf0001).where("name IS NOT NULL")
+    sites = dimension.site_records(pages)
+    target = (clients.join(sites, clients["name"] == sites["name_key"]).select("site_id", "name")
+              .orderBy("site_id").first())
+    # Made-up damage for the test: every field of that one site record except its name becomes NULL.
+    record_type = pages.schema["records"].dataType.elementType
+
+    def emptied(r):
+        out = r
+        for field in record_type.fields:
+            if field.name != "name":
+                out = out.withField(field.name, F.lit(None).cast(field.dataType))
+        return F.when(r["site_id"] == F.lit(target.site_id), out).otherwise(r)
+
+    damaged = pages.withColumn("records", F.transform("records", emptied))
+    folder = tempfile.mkdtemp(prefix="shoplens-data-")
+    damaged.write.parquet(os.path.join(folder, "crm_site_pages.parquet"))
+    for name in os.listdir(sf0001):
+        if name != "crm_site_pages.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(folder, name))
+    report = {r.name for r in dimension.missing_site_report(spark, folder).collect()}
+    loaded = {r.name for r in dimension.client_dimension_load(spark, folder).collect()}
+    assert target.name in report
+    if sites.where(F.col("name_key") == target.name).count() == 1:
+        assert target.name not in loaded
