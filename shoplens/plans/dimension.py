@@ -137,6 +137,11 @@ def load_rules(blocked: Column) -> list[tuple[str, Column]]:
 # --------------------------------------------------------------------------- inputs
 
 class ClientInputs:
+    """The raw tables of the client load and the frames every client query starts from.
+
+    Reading is lazy: only the columns a query later selects are scanned.
+    """
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.shards = read_table(spark, data_dir, "shard_clients")
         self.pages = read_table(spark, data_dir, "crm_site_pages")
