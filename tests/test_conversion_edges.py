@@ -1,3 +1,5 @@
+"""Hand-built edge cases of the conversion metrics; every event in this file is made up for the tests."""
+
 import datetime as dt
 import decimal
 
