@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoplens.plans import conversion, dimension
+from shoplens.plans import conversion, dimension, posts
 from shoplens.sources import files
 from shoplens.sources.records import check_record_counts, flatten_records, nested_records_scan
 from shoplens.sources.tables import read_table
@@ -190,3 +190,26 @@ def test_client_matched_only_to_an_empty_site_is_reported_not_loaded(spark, sf00
     assert target.name in report
     if sites.where(F.col("name_key") == target.name).count() == 1:
         assert target.name not in loaded
+
+
+def test_csv_scan_reads_na_as_null(spark, scratch):
+    # A made-up file in the shape R writes: quoted header, NA for missing values.
+    path = os.path.join(scratch, "stats.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('"product_id","orders","avg_rating"\n1,3,4.5\n2,NA,NA\n')
+    declared = files.csv_scan(spark, path, "product_id bigint, orders bigint, avg_rating double")
+    assert sorted(tuple(r) for r in declared.collect()) == [(1, 3, 4.5), (2, None, None)]
+    inferred = files.csv_scan(spark, path)
+    assert dict(inferred.dtypes)["orders"] in ("int", "bigint") and inferred.where("orders IS NULL").count() == 1
+
+
+def test_posts_scan_reads_json_lines(spark, sf0001, scratch):
+    from shoplens.sources.posts import posts_scan
+
+    lines = read_table(spark, sf0001, "post_captures").orderBy("seq").select("payload")
+    lines.write.text(os.path.join(scratch, "lines"))
+    scanned = posts_scan(spark, os.path.join(scratch, "lines"))
+    want = posts.post_records(spark, sf0001)
+    assert scanned.count() == want.count()
+    assert rows_of_spark(scanned.select("post_id", "text", "hashtags")) == rows_of_spark(
+        want.select("post_id", "text", "hashtags"))
