@@ -16,15 +16,18 @@ def event_scope(df: DataFrame, start, end, client: str | None = None, product: s
 
     Client and product compare lower-cased and untrimmed, so ``'ACME'`` and
     ``'acme'`` are one client while ``'acme '`` is another. Adds ``client_key``
-    (lower-cased client) and ``date`` (calendar day of ``ts``).
+    (lower-cased client) and ``date`` (calendar day of ``ts``). A table that
+    already stores ``client_key`` is filtered on that column, which Parquet
+    statistics and partitioning can prune, instead of on ``lower(client)``.
     """
     as_date(start), as_date(end)
+    key = F.col("client_key") if "client_key" in df.columns else F.lower("client")
     out = df.where(in_whole_days(F.col(ts), start, end))
     if client is not None:
-        out = out.where(F.lower("client") == F.lit(client.lower()))
+        out = out.where(key == F.lit(client.lower()))
     if product is not None:
         out = out.where(F.lower("product") == F.lit(product.lower()))
-    return out.withColumn("client_key", F.lower("client")).withColumn("date", F.to_date(ts))
+    return out.withColumn("client_key", key).withColumn("date", F.to_date(ts))
 
 
 def exclude_value(df: DataFrame, col: str, value) -> DataFrame:
