@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def _anchor_with_class(token: str) -> str:
     # An <a ...> start tag whose class attribute holds ``token`` as a whole class name.
-    return rf"<a\s[^>]*?\bclass\s*=\s*\"(?:[^\"]*\s)?{token}(?:\s[^\"]*)?\""
+    return rf"<a\s(?:[^>]*?\s)?class\s*=\s*\"(?:[^\"]*\s)?{token}(?:\s[^\"]*)?\""
 
 
 def html_list_extract(pages: DataFrame, anchor_class: str = "acct-link", html: str = "html",
@@ -30,7 +30,7 @@ def html_list_extract(pages: DataFrame, anchor_class: str = "acct-link", html: s
     anchor = _anchor_with_class(anchor_class)
     pieces = F.filter(F.split(F.col(html), f"(?={anchor})"), lambda p: p.rlike(f"^{anchor}"))
     exploded = pages.select(*keep, F.posexplode(pieces).alias("__pos", "__piece"))
-    title = r"^<a\s[^>]*?\btitle\s*=\s*\"([^\"]*)\""
+    title = r"^<a\s(?:[^>]*?\s)?title\s*=\s*\"([^\"]*)\""
     button = r"(?s)<button\b[^>]*>(.*?)</button>"
     return exploded.select(
         *keep,

@@ -28,3 +28,11 @@ def test_entry_edge_cases(spark):
     df = spark.createDataFrame([(1, page), (2, first)], "owner_id bigint, html string")
     rows = sorted(tuple(r) for r in html_list_extract(df).collect())
     assert rows == [(1, 1, "ann", None), (1, 2, "anna", "Following"), (2, 1, "Zoë", "Requested")]
+
+
+def test_attribute_names_must_match_whole(spark):
+    # Made-up anchors: data-title and data-class must not be read as title or class.
+    page = ('<a data-class="acct-link" class="other" title="nope">x</a>'
+            '<a data-title="wrong" class="acct-link" title="right">r</a><button>Following</button>')
+    df = spark.createDataFrame([(1, page)], "owner_id bigint, html string")
+    assert [tuple(r) for r in html_list_extract(df).collect()] == [(1, 1, "right", "Following")]
