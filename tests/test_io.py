@@ -213,3 +213,9 @@ def test_posts_scan_reads_json_lines(spark, sf0001, scratch):
     assert scanned.count() == want.count()
     assert rows_of_spark(scanned.select("post_id", "text", "hashtags")) == rows_of_spark(
         want.select("post_id", "text", "hashtags"))
+
+
+def test_table_reload_returns_rows_written(spark):
+    df = spark.range(0, 1234).withColumnRenamed("id", "k")
+    assert files.table_reload(df, "reload_count_test") == 1234
+    assert spark.table("reload_count_test").count() == 1234
