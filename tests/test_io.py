@@ -219,3 +219,25 @@ def test_table_reload_returns_rows_written(spark):
     df = spark.range(0, 1234).withColumnRenamed("id", "k")
     assert files.table_reload(df, "reload_count_test") == 1234
     assert spark.table("reload_count_test").count() == 1234
+
+
+def test_search_and_forecast_csv_round_trip(spark, sf001, scratch):
+    from shoplens.plans import orders_model
+
+    found = posts.post_search(spark, sf001)
+    posts.write_search_csv(found, f"{scratch}/search")
+    back = spark.read.schema(found.schema).options(**files.CSV_OPTIONS).csv(f"{scratch}/search")
+    assert rows_of_spark(back) == rows_of_spark(found)
+
+    scored = orders_model.orders_forecast(spark, sf001)
+    orders_model.write_forecast_csv(scored, f"{scratch}/forecast")
+    text = "".join(open(os.path.join(f"{scratch}/forecast", f)).read()
+                   for f in sorted(os.listdir(f"{scratch}/forecast")) if f.endswith(".csv"))
+    header = text.splitlines()[0]
+    assert header == ",".join(scored.columns)
+    assert "NA" not in text.replace("\n", ",").split(",")
+    if scored.where("log_pred IS NULL").count():
+        assert ",," in text or ",\n" in text
+    back = spark.read.schema(scored.schema).options(**files.CSV_OPTIONS).csv(f"{scratch}/forecast")
+    assert back.count() == scored.count() and back.where("log_pred IS NULL").count() == scored.where(
+        "log_pred IS NULL").count()
