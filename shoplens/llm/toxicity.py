@@ -31,6 +31,8 @@ DECAY = 0.75
 #: Longer words are read in overlapping windows of this length, which fit a 64-bit integer.
 LONGEST = 12
 _BITS = 5
+#: Texts that score this much or more count as toxic.
+TOXIC = 0.3
 
 
 def _symbols() -> np.ndarray:
@@ -260,9 +262,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = 1000, id_col
     return docs.withColumn("score", score(F.col(text_col)))
 
 
+def held_out(id_col: str = "doc_id") -> Column:
+    """The quarter of documents that no machine is trained on: those whose id's CRC-32 leaves 2."""
+    return F.crc32(F.col(id_col).cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of all documents that aren't held out."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
+
+
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document. The quarter of ids whose CRC-32 leaves 2 is held out from training."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
-    scored = toxicity_scores(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), labels)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    """Toxicity of every document, and whether it was held out from training."""
+    scored = toxicity_scores(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), training_labels(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
