@@ -1,6 +1,6 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-The kernel compares two words by the subsequences of three characters they share, each weighted
+The kernel compares two words by the subsequences of ORDER characters they share, each weighted
 down by the stretch it covers, so "idxiot" and "idioot" stay close to "idiot". Punctuation inside words is
 skipped, and words spelt out letter by letter are read as one. The Nyström method maps a word to
 its kernel values with a set of landmark words, whitened, and a linear SVM is trained on these vectors.
@@ -26,25 +26,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplens.llm.text_arrays import Texts, lower_ascii, text_slices, word_spans
 
+#: Characters in a subsequence.
+ORDER = 4
 #: Weight of each character that a subsequence stretches over.
 DECAY = 0.75
 #: Longer words are read in overlapping windows of this length, which fit a 64-bit integer.
 LONGEST = 12
+#: Words of clean documents that each training round adds.
+HARDEST = 4000
 _BITS = 5
 #: Texts that score this much or more count as toxic.
 TOXIC = 0.3
 
 
 def _symbols() -> np.ndarray:
-    """Bytes as numbers below 32: 0 for punctuation and white space, then letters, digits and the bytes of other characters."""
+    """Bytes as numbers below 31: 0 for punctuation and white space, then letters, digits and other characters by their last bytes."""
     table = np.zeros(256, np.uint64)
     table[97:123] = np.arange(1, 27)
     table[48:58] = 27
-    table[128:] = 28 + np.arange(128) % 4
+    table[128:192] = 28 + np.arange(64) % 3
     return table
 
 
 _SYMBOL = _symbols()
+#: Stands before a word's first character.
+_OPENING = 31
 
 
 def read_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -62,32 +68,33 @@ def read_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     kept = np.append(0, np.cumsum(codes > 0))
     codes = np.append(codes[codes > 0], np.zeros(LONGEST, np.uint64))
     starts, ends, found = kept[starts], kept[ends], []
+    opening = 1
     while len(starts):
-        packed = np.zeros(len(starts), np.uint64)
-        for place in range(LONGEST):
-            packed |= np.where(starts + place < ends, codes[np.minimum(starts + place, len(codes) - 1)] << np.uint64(_BITS * place), np.uint64(0))
+        packed = np.full(len(starts), _OPENING * opening, np.uint64)
+        for place in range(LONGEST - opening):
+            packed |= np.where(starts + place < ends, codes[np.minimum(starts + place, len(codes) - 1)] << np.uint64(_BITS * (place + opening)), np.uint64(0))
         usable = ends - starts > 2
         found.append((text[usable], packed[usable]))
-        longer = ends - starts > LONGEST
-        text, starts, ends = text[longer], starts[longer] + LONGEST // 2, ends[longer]
+        longer = ends - starts > LONGEST - opening
+        text, starts, ends, opening = text[longer], starts[longer] + LONGEST // 2, ends[longer], 0
     return tuple(map(np.concatenate, zip(*found)))
 
 
 @lru_cache(maxsize=None)
 def _places(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """All places of three characters in a word of ``length``, and their weights."""
-    places = np.array(list(combinations(range(length), 3)), np.int64).reshape(-1, 3)
-    return places, DECAY ** (places[:, 2] - places[:, 0] + 1.0)
+    """All places of a subsequence in a word of ``length``, and their weights."""
+    places = np.array(list(combinations(range(length), ORDER)), np.int64).reshape(-1, ORDER)
+    return places, DECAY ** (places[:, -1] - places[:, 0] + 1.0)
 
 
 def subsequences(words: np.ndarray, cells: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Of packed words, some at a time: their rows, their subsequences' numbers and the weights, scaled to a kernel of 1 with itself."""
-    for length in range(3, LONGEST + 1):
+    for length in range(ORDER, LONGEST + 1):
         rows = np.flatnonzero((words >> np.uint64(_BITS * (length - 1)) > 0) & (words >> np.uint64(min(63, _BITS * length)) == 0))
         places, weights = _places(length)
         for part in np.array_split(rows, len(rows) * len(places) // cells + 1) if len(rows) else ():
             symbols = np.stack([(words[part] >> np.uint64(_BITS * place)).astype(np.int64) & 31 for place in range(length)], axis=1)
-            codes = (symbols[:, places[:, 0]] << 2 * _BITS) + (symbols[:, places[:, 1]] << _BITS) + symbols[:, places[:, 2]]
+            codes = sum(symbols[:, places[:, place]] << _BITS * place for place in range(ORDER))
             # A subsequence that occurs twice counts as one with the sum of the weights.
             order = np.argsort(codes, axis=1)
             ordered, own = np.take_along_axis(codes, order, 1), weights[order]
@@ -104,15 +111,19 @@ class Model(NamedTuple):
     slope: float
     intercept: float
 
+    def decisions(self, words: np.ndarray) -> np.ndarray:
+        """The decision value of each packed word."""
+        values = np.zeros(len(words))
+        for rows, codes, weights in subsequences(words):
+            values[rows] = (self.weights[codes] * weights).sum(axis=1)
+        return values
+
     def worst_words(self, texts: Texts) -> np.ndarray:
         """Each text's highest decision value; NaN for a text without words."""
         worst = np.full(len(texts.offsets) - 1, np.nan)
         text, words = read_words(texts)
         distinct, word = np.unique(words, return_inverse=True)
-        decisions = np.zeros(len(distinct))
-        for rows, codes, weights in subsequences(distinct):
-            decisions[rows] = (self.weights[codes] * weights).sum(axis=1)
-        np.fmax.at(worst, text, decisions[word])
+        np.fmax.at(worst, text, self.decisions(distinct)[word])
         return worst
 
     def probabilities(self, worst: np.ndarray) -> np.ndarray:
@@ -134,11 +145,11 @@ def _linear_svm(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, p
     return solution
 
 
-def _logistic(values: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> tuple[float, float]:
-    """Slope and intercept of the logistic curve with the least penalised loss, both labels weighing the same."""
+def _logistic(values: np.ndarray, labels: np.ndarray, share: float, penalty: float = 1e-4) -> tuple[float, float]:
+    """Slope and intercept of the logistic curve with the least penalised loss, where a ``share`` of all texts is toxic."""
     middle, spread = values.mean(), values.std() + 1e-9
     inputs = np.stack([(values - middle) / spread, np.ones(len(values))], axis=1)
-    signs, weights = np.where(labels, 1.0, -1.0), np.where(labels, 0.5 / max(labels.sum(), 1), 0.5 / max((~labels).sum(), 1))
+    signs, weights = np.where(labels, 1.0, -1.0), np.where(labels, share / max(labels.sum(), 1), (1 - share) / max((~labels).sum(), 1))
 
     def loss(solution: np.ndarray) -> float:
         return float(weights @ np.logaddexp(0, -signs * (inputs @ solution)) + penalty / 2 * solution @ solution)
@@ -162,15 +173,15 @@ def _sentences(texts: Texts) -> Texts:
     return texts._replace(offsets=offsets)
 
 
-def train(documents: list[str], labels: np.ndarray, landmarks: int = 256, rounds: int = 4) -> Model:
-    """Fit the machine on labelled documents.
+def train(documents: list[str], labels: np.ndarray, share: float = 0.1, landmarks: int = 256, rounds: int = 5, penalty: float = 1e-4) -> Model:
+    """Fit the machine on labelled documents; ``share`` is how many of all documents are toxic, whatever these hold.
 
     Without documents of both labels every text gets the same score: the share of toxic ones.
     """
     labels = np.asarray(labels, bool)
     if labels.all() or not labels.any():
         share = (labels.sum() + 0.5) / (len(labels) + 1)
-        return Model(np.zeros(1 << 3 * _BITS), 0.0, float(np.log(share / (1 - share))))
+        return Model(np.zeros(1 << ORDER * _BITS, np.float32), 0.0, float(np.log(share / (1 - share))))
     found, sentences = [], 0
     for texts in text_slices(pa.array(documents, pa.string())):
         parts = _sentences(texts)
@@ -181,7 +192,7 @@ def train(documents: list[str], labels: np.ndarray, landmarks: int = 256, rounds
     document, sentence, words = map(np.concatenate, zip(*found))
     distinct, word = np.unique(words, return_inverse=True)
     if not len(distinct):
-        return train([], labels[:0])
+        return train([], labels[:0], share)
     # In how many documents of either kind each word occurs.
     pairs = np.unique(word * len(documents) + document)
     marks = labels[pairs % len(documents)]
@@ -191,46 +202,52 @@ def train(documents: list[str], labels: np.ndarray, landmarks: int = 256, rounds
     random = np.random.default_rng(7)
     telling = np.argsort(clean / clean.sum() - toxic / toxic.sum(), kind="stable")[:landmarks // 2]
     chosen = distinct[np.union1d(telling, random.permutation(len(distinct))[:landmarks // 2])]
-    table = np.zeros((1 << 3 * _BITS, len(chosen)), np.float32)
-    for rows, codes, weights in subsequences(chosen):
-        np.add.at(table, (codes, rows[:, None]), weights)
+    parts = list(subsequences(chosen))
+    known = np.unique(np.concatenate([codes.ravel() for _, codes, _ in parts]))
+    place = np.full(1 << ORDER * _BITS, len(known))
+    place[known] = np.arange(len(known))
+    table = np.zeros((len(known) + 1, len(chosen)), np.float32)  # the last row is for subsequences that no landmark has
+    for rows, codes, weights in parts:
+        np.add.at(table, (place[codes], rows[:, None]), weights)
 
     def kernel(words: np.ndarray) -> np.ndarray:
         values = np.empty((len(words), len(chosen)), np.float32)
         for rows, codes, weights in subsequences(words, 50_000):
-            values[rows] = np.matmul(weights.astype(np.float32)[:, None], table[codes])[:, 0]
+            values[rows] = np.matmul(weights.astype(np.float32)[:, None], table[place[codes]])[:, 0]
         return values
 
     values, vectors = np.linalg.eigh(kernel(chosen).astype(np.float64))
     whiten = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
 
-    # Words of clean documents only are many and alike: 20,000 stand for all.
-    pool = np.union1d(telling, random.permutation(len(distinct))[:20_000])
-    pool = np.union1d(pool, np.flatnonzero(toxic > 1))
-    at = np.full(len(distinct), -1)
-    at[pool] = np.arange(len(pool))
+    # Words of clean documents only are many and alike: some stand for all, and each round adds those that it takes for toxic.
+    pool = np.union1d(np.union1d(telling, np.flatnonzero(toxic > 1)), random.permutation(len(distinct))[:5 * HARDEST])
     features = kernel(distinct[pool]) @ whiten
-    seen = np.flatnonzero(at[word] >= 0)
-    own, own_document, own_sentence = at[word[seen]], document[seen], sentence[seen]
-    # At first, a toxic document's telling words are those that other toxic documents share.
-    shared = (toxic > 1) & (toxic / labels.sum() > 2 * clean / (~labels).sum())
-    positive = labels[own_document] & (shared[word[seen]] if shared.any() else True)
-    clean = clean[pool]
+    # Only words that several toxic documents share, and few clean ones, can make a text toxic: some labels have another reason.
+    leaning = (toxic > 1) & (toxic / labels.sum() > 4 * (clean + 1) / (~labels).sum())
+    leaning |= ~leaning.any()
+    positive = labels[document] & leaning[word]
     for _ in range(rounds):
-        toxic = np.bincount(own[positive], minlength=len(pool))
-        rows = np.append(np.flatnonzero(toxic), np.flatnonzero(clean))
-        signs = np.repeat([1, 0], [np.count_nonzero(toxic), np.count_nonzero(clean)])
-        weights = np.append(toxic[toxic > 0] / toxic.sum(), clean[clean > 0] / clean.sum()) * len(rows)
-        solution = _linear_svm(features[rows], signs, weights)
-        decisions = (features @ solution[:-1])[own]
+        toxic = np.bincount(word[positive], minlength=len(distinct))
+        fresh = np.setdiff1d(np.flatnonzero(toxic), pool)
+        pool, features = np.append(pool, fresh), np.append(features, kernel(distinct[fresh]) @ whiten, axis=0)
+        rows = np.append(np.flatnonzero(toxic[pool]), np.flatnonzero(clean[pool]))
+        signs = np.repeat([1, 0], [np.count_nonzero(toxic[pool]), np.count_nonzero(clean[pool])])
+        weights = np.append(np.sqrt(toxic[pool][toxic[pool] > 0]), np.sqrt(clean[pool][clean[pool] > 0]))
+        weights /= np.bincount(signs, weights)[signs]
+        solution = _linear_svm(features[rows], signs, weights, penalty)
+        model = Model(np.append((table @ (whiten @ solution[:-1]))[:-1], 0)[place].astype(np.float32), 1.0, 0.0)
+        decisions = model.decisions(distinct)
         # The most toxic sentence of each toxic document, and in it the words that make it so.
         worst = np.full(len(documents), -np.inf)
-        np.maximum.at(worst, own_document, decisions)
-        worst_sentences = np.unique(own_sentence[decisions == worst[own_document]])
-        positive = labels[own_document] & np.isin(own_sentence, worst_sentences) & (decisions >= worst[own_document] - 0.2)
-    model = Model(table @ (whiten @ solution[:-1]), 1.0, 0.0)
+        np.maximum.at(worst, document, decisions[word])
+        worst_sentences = np.unique(sentence[decisions[word] == worst[document]])
+        positive = (labels[document] & leaning[word] & np.isin(sentence, worst_sentences)
+                    & (decisions[word] >= worst[document] - 0.2))
+        hard = np.setdiff1d(np.flatnonzero(clean), pool)
+        hard = hard[np.argsort(-decisions[hard], kind="stable")[:HARDEST]]
+        pool, features = np.append(pool, hard), np.append(features, kernel(distinct[hard]) @ whiten, axis=0)
     worst = np.concatenate([model.worst_words(texts) for texts in text_slices(pa.array(documents, pa.string()))])
-    slope, intercept = _logistic(worst[~np.isnan(worst)], labels[~np.isnan(worst)])
+    slope, intercept = _logistic(worst[~np.isnan(worst)], labels[~np.isnan(worst)], share)
     return model._replace(slope=slope, intercept=intercept)
 
 
@@ -252,7 +269,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = 1000, id_col
     other columns are kept. Without any usable label of either kind all texts score the same.
     """
     texts, marks = labelled_sample(docs, labels, most, id_col, text_col, label_col)
-    model = docs.sparkSession.sparkContext.broadcast(train(texts, marks))
+    share = labels.where(F.col(label_col).isin(0, 1)).agg(F.avg(label_col)).first()[0]
+    model = docs.sparkSession.sparkContext.broadcast(train(texts, marks, share))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 TABLES = 8
 #: Buckets a query looks into, of each table.
-PROBES = 24
+PROBES = 32
 #: Vectors that a bucket holds on average.
 BUCKET_SIZE = 64
 
@@ -56,8 +56,7 @@ def bucket_probes(units: np.ndarray, table: int, axes: int, probes: int) -> np.n
     """The ``probes`` most likely buckets of each unit vector, the own one first: pairs of signed axes with the largest sums."""
     first, second = rotate(units, table, 0), rotate(units, table, 1)[:, :axes]
     sides = [np.concatenate([side, -side], axis=1) for side in (first, second)]
-    width = min(probes, *(side.shape[1] for side in sides)) if probes > 1 else 1
-    best = [np.argsort(-side, axis=1, kind="stable")[:, :width] for side in sides]
+    best = [np.argsort(-side, axis=1, kind="stable")[:, :probes] for side in sides]
     heights = [np.take_along_axis(side, top, 1) for side, top in zip(sides, best)]
     # How much further away the probed axes are than the nearest ones.
     losses = [(height[:, :1] - height) ** 2 for height in heights]
