@@ -33,7 +33,7 @@ DECAY = 0.75
 #: Longer words are read in overlapping windows of this length, which fit a 64-bit integer.
 LONGEST = 12
 #: Words of clean documents that each training round adds.
-HARDEST = 4000
+HARDEST = 2000
 _BITS = 5
 #: Texts that score this much or more count as toxic.
 TOXIC = 0.3
@@ -87,7 +87,7 @@ def _places(length: int) -> tuple[np.ndarray, np.ndarray]:
     return places, DECAY ** (places[:, -1] - places[:, 0] + 1.0)
 
 
-def subsequences(words: np.ndarray, cells: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def subsequences(words: np.ndarray, cells: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Of packed words, some at a time: their rows, their subsequences' numbers and the weights, scaled to a kernel of 1 with itself."""
     for length in range(ORDER, LONGEST + 1):
         rows = np.flatnonzero((words >> np.uint64(_BITS * (length - 1)) > 0) & (words >> np.uint64(min(63, _BITS * length)) == 0))
@@ -133,15 +133,18 @@ class Model(NamedTuple):
 
 def _linear_svm(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
     """Weights and bias that minimise the squared hinge loss, by Newton steps on the rows inside the margin."""
-    features = np.append(features, np.ones((len(features), 1)), axis=1)
-    signs, solution, inside = 2.0 * labels - 1, np.zeros(features.shape[1]), None
+    signs, solution, inside = 2.0 * labels - 1, np.zeros(features.shape[1] + 1), None
     for _ in range(30):
-        now = signs * (features @ solution) < 1
+        now = signs * (features @ solution[:-1] + solution[-1]) < 1
         if inside is not None and (now == inside).all():
             break
         inside = now
-        scaled = features[inside] * weights[inside, None]
-        solution = np.linalg.solve(scaled.T @ features[inside] + penalty * np.eye(len(solution)), scaled.T @ signs[inside])
+        products, sums = penalty * np.eye(len(solution)), np.zeros(len(solution))
+        for part in np.array_split(np.flatnonzero(inside), len(features) // 5000 + 1):
+            rows = np.append(features[part], np.ones((len(part), 1)), axis=1).astype(np.float64)
+            products += (rows * weights[part, None]).T @ rows
+            sums += (weights[part] * signs[part]) @ rows
+        solution = np.linalg.solve(products, sums)
     return solution
 
 
@@ -217,7 +220,7 @@ def train(documents: list[str], labels: np.ndarray, share: float = 0.1, landmark
         return values
 
     values, vectors = np.linalg.eigh(kernel(chosen).astype(np.float64))
-    whiten = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
+    whiten = (vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])).astype(np.float32)
 
     # Words of clean documents only are many and alike: some stand for all, and each round adds those that it takes for toxic.
     pool = np.union1d(np.union1d(telling, np.flatnonzero(toxic > 1)), random.permutation(len(distinct))[:5 * HARDEST])
