@@ -17,6 +17,7 @@ A large neighbourhood is cut into blocks, each pair of which is searched by a ta
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ SEARCH_SHINGLES = 1 << 22
 FREQUENT = 1 << 18
 
 
-def frequent_shingles(docs: DataFrame, length: int, repeats: int = 8) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, length: int, repeats: int = 2) -> np.ndarray:
     """The most frequent shingles of all texts, at most ``FREQUENT``: each occurs in ``repeats`` texts of one slice or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,10 +79,20 @@ def set_prefixes(docs: DataFrame, length: int, percent: int, frequent: np.ndarra
 
 
 def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
-    """``hub, id, size``: sets that hold a prefix shingle of ``hub``, the smallest of the shingle's holders."""
+    """``hub, id, size``: sets that hold a prefix shingle of ``hub``, the smallest of the shingle's holders.
+
+    Sets without another of similar size in the neighbourhood are left out.
+    """
     held = sets.select("id", "size", F.explode("prefix").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
-    return held.join(shared.select("shingle", "hub"), "shingle").select("hub", "id", "size").distinct()
+    shared = (held.groupBy("shingle").agg(F.min("id").alias("hub"), F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
+              .where((F.col("n") > 2) | (F.col("n") == 2) & (100 * F.col("least") >= percent * F.col("most"))))
+    members = held.join(shared.select("shingle", "hub"), "shingle").select("hub", "id", "size").distinct()
+    # Sizes of similar sets fall into one class or two neighbouring ones; a set alone in these has nothing to be compared with.
+    members = members.withColumn("class", F.floor(F.log("size") / (1.0001 * math.log(100 / percent))) if percent < 100 else F.col("size"))
+    near = F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1))
+    company = (members.groupBy("hub", "class").agg(F.count("*").alias("n")).select("hub", near.alias("class"), "n")
+               .groupBy("hub", "class").agg(F.sum("n").alias("n")).where("n > 1"))
+    return members.join(company, ["hub", "class"], "left_semi").select("hub", "id", "size")
 
 
 def search_links(sets: list[np.ndarray], percent: int, apart: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -171,13 +182,14 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 75, i
     spark = docs.sparkSession
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     folder = run_folder(spark, "ngram-join")
-    set_prefixes(texts, length, percent, frequent_shingles(texts, length)).write.parquet(folder)
-    sets = spark.read.parquet(folder)
+    set_prefixes(texts, length, percent, frequent_shingles(texts, length)).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
 
     firsts = sets.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     copies = (sets.select("id", "digest", "size").join(firsts, ["digest", "size"]).where("id != first")
               .select("id", F.col("first")).distinct())
-    near = neighbourhoods(sets.where("size > 0").join(copies, "id", "left_anti"), percent)
+    neighbourhoods(sets.where("size > 0").join(copies, "id", "left_anti"), percent).write.parquet(f"{folder}/neighbourhoods")
+    near = spark.read.parquet(f"{folder}/neighbourhoods")
 
     weights = near.groupBy("hub").agg(F.sum("size").alias("weight"))
     blocks = F.ceil(2 * F.col("weight") / SEARCH_SHINGLES).cast("int")
