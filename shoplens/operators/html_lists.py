@@ -36,4 +36,4 @@ def html_list_extract(pages: DataFrame, anchor_class: str = "acct-link", html: s
         *keep,
         (F.col("__pos") + 1).cast("bigint").alias("position"),
         F.when(F.col("__piece").rlike(title), F.regexp_extract("__piece", title, 1)).alias("user_name"),
-        F.when(F.col("__piece").rlike(button), F.trim(F.regexp_extract("__piece", button, 1))).alias("status"))
+        F.when(F.col("__piece").rlike(button), F.regexp_replace(F.regexp_extract("__piece", button, 1), r"^\s+|\s+$", "")).alias("status"))

@@ -81,14 +81,16 @@ def merge_metrics(spine: DataFrame, others: Sequence[DataFrame], keys: Sequence[
 
 def currency_convert(df: DataFrame, amount: str, currency: str, rates: DataFrame, out: str,
                      scale: int = 2, out_type: str = "decimal(18,2)") -> DataFrame:
-    """Append ``out`` = amount x rate of its currency, rounded half up; NULL without a rate.
+    """Append ``out`` = amount x rate of its currency, rounded half up once; NULL without a rate.
+
+    Amounts have two decimals, so that the product with a rate fits a decimal exactly.
 
     ``rates`` has columns ``currency`` and ``to_base``; it is broadcast when its
     size is within bound.
     """
     r = bounded_broadcast(rates.select(F.col("currency").alias("__fx_currency"), F.col("to_base").alias("__fx_rate")))
     joined = df.join(r, df[currency] == r["__fx_currency"], "left")
-    value: Column = round_half_up(F.col(amount) * F.col("__fx_rate"), scale).cast(out_type)
+    value: Column = round_half_up(F.col(amount).cast("decimal(25,2)") * F.col("__fx_rate"), scale).cast(out_type)
     return joined.withColumn(out, value).drop("__fx_currency", "__fx_rate")
 
 

@@ -110,7 +110,8 @@ def solve_centered(names: Sequence[str], n: int, means: np.ndarray, y_mean: floa
     if n <= k + 1:
         raise CollinearError(f"{n} rows cannot identify {k + 1} coefficients")
     diag = np.diag(sxx).copy()
-    if np.any(diag <= 0):
+    # Rounding leaves a constant predictor a tiny sum of squares.
+    if np.any(diag <= 1e-13 * n * np.square(np.asarray(means, float))):
         raise CollinearError("a predictor is constant")
     scale = 1.0 / np.sqrt(diag)
     corr = sxx * np.outer(scale, scale)

@@ -270,13 +270,13 @@ def clients_without_traffic(spark: SparkSession, data_dir: str, start="2024-01-0
 
 
 def traffic_without_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower-cased client names of page views that match no active client, with their deduplicated views."""
+    """Lower-cased client names of page views that match no active client, with their distinct views and visitors."""
     clients = active_clients(read_table(spark, data_dir, "shard_clients")).select(
         F.col("name").alias("__client")).where(F.col("__client").isNotNull())
-    views = (read_table(spark, data_dir, "page_views").select("view_id", F.lower("client").alias("client"))
-             .dropDuplicates(["view_id"]))
-    per_client = views.groupBy("client").agg(F.count("*").alias("views"))
-    return per_client.join(clients, per_client["client"] == clients["__client"], "left_anti")
+    views = read_table(spark, data_dir, "page_views").select("view_id", "visitor_id", F.lower("client").alias("client"))
+    unknown = views.join(clients, views["client"] == clients["__client"], "left_anti")
+    return unknown.groupBy("client").agg(F.count_distinct("view_id").alias("views"),
+                                         F.count_distinct("visitor_id").alias("visitors"))
 
 
 # --------------------------------------------------------------------------- the load job
@@ -289,7 +289,7 @@ def validate_target(expected_rows: int):
         stats = staged.agg(
             F.count("*").alias("rows"),
             F.count_if(F.col("id").isNull() | F.col("cluster").isNull()).alias("null_keys"),
-            F.count_distinct("cluster", "id", "site_id").alias("keys")).first()
+            F.count_distinct(F.struct("cluster", "id", "site_id")).alias("keys")).first()
         if stats["rows"] != expected_rows:
             raise ValueError(f"staged {stats['rows']} rows, the rules kept {expected_rows}")
         if stats["null_keys"]:

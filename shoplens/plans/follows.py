@@ -31,19 +31,21 @@ def unfollow_candidates(spark: SparkSession, data_dir: str, max_position: int =
 
 
 def follow_list_summary(spark: SparkSession, data_dir: str, max_position: int = MAX_POSITION) -> DataFrame:
-    """Per owner: entries, followed, without a button, kept, and unfollow candidates, in one aggregate."""
+    """Per page owner: entries, followed, without a button, kept, and unfollow candidates; zeros for an empty list."""
     entries = follow_list_entries(spark, data_dir)
+    owners = read_table(spark, data_dir, "follow_pages").select("owner_id").distinct()
     keep = read_table(spark, data_dir, "keep_list").distinct().withColumn("__kept", F.lit(True))
     flagged = entries.join(keep, ["owner_id", "user_name"], "left")
     kept = F.coalesce(F.col("__kept"), F.lit(False))
     following = F.coalesce(F.col("status") == FOLLOWING, F.lit(False))
     candidate = following & ~kept & (F.col("position") <= max_position)
-    return flagged.groupBy("owner_id").agg(
+    counts = flagged.groupBy("owner_id").agg(
         F.count("*").alias("entries"),
         F.count_if(following).alias("following"),
         F.count_if(F.col("status").isNull()).alias("no_button"),
         F.count_if(kept).alias("kept"),
         F.count_if(candidate).alias("candidates"))
+    return owners.join(counts, "owner_id", "left").fillna(0, counts.columns[1:])
 
 
 def keep_list_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -286,9 +286,8 @@ def views_orders_correlation(spark: SparkSession, data_dir: str, category: str =
     rows = base_rows(read_table(spark, data_dir, "product_stats"), category)
     res = correlation_test(rows, F.col("product_views"), F.col("orders"), level)
     n, r, t, p, lo, hi = res["n"], res["r"], res["t_stat"], res["p_value"], res["conf_low"], res["conf_high"]
-    return spark.createDataFrame([(n, r, t, n - 2, p, lo, hi)],
-                                 "n bigint, r double, t_stat double, df bigint, p_value double, "
-                                 "conf_low double, conf_high double")
+    return spark.createDataFrame([(n, r, n - 2, t, p, lo, hi)],
+                                 "n bigint, r double, df bigint, t double, p_value double, ci_low double, ci_high double")
 
 
 def write_forecast_csv(scored: DataFrame, path: str) -> None:

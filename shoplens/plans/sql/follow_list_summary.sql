@@ -15,9 +15,9 @@ entries AS (
 flagged AS (
     SELECT e.*, EXISTS (SELECT 1 FROM keep_list k WHERE k.owner_id = e.owner_id AND k.user_name = e.user_name) AS kept
     FROM entries e)
-SELECT owner_id, count(*) AS entries,
+SELECT owner_id, count(position) AS entries,
        count(*) FILTER (WHERE status = 'Following') AS following,
-       count(*) FILTER (WHERE status IS NULL) AS no_button,
+       count(*) FILTER (WHERE position IS NOT NULL AND status IS NULL) AS no_button,
        count(*) FILTER (WHERE kept) AS kept,
        count(*) FILTER (WHERE status = 'Following' AND NOT kept AND position <= 1000) AS candidates
-FROM flagged GROUP BY owner_id
+FROM (SELECT DISTINCT owner_id FROM follow_pages) LEFT JOIN flagged USING (owner_id) GROUP BY owner_id

@@ -17,6 +17,7 @@ from shoplens.operators.posts import in_box
 from shoplens.plans.posts import BOX, TRACKED_TERM
 from shoplens.session import run_folder
 from shoplens.sources import posts as src
+from shoplens.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS
 from shoplens.sources.tables import stream_table
 from shoplens.streaming import sinks
 from shoplens.streaming.conversion_streams import _finish, _trigger
@@ -24,9 +25,6 @@ from shoplens.streaming.conversion_streams import _finish, _trigger
 EXPORT_COLUMNS = ("seq", "post_id", "created_at", "text", "lang", "user_id", "screen_name", "lon", "lat", "hashtags")
 EXPORT_SCHEMA = ("seq bigint, post_id bigint, created_at timestamp, text string, lang string, user_id bigint, "
                  "screen_name string, lon double, lat double, hashtags string")
-# CSV dialect shared by writer and reader: quotes doubled, every field quoted, ISO instants with offset.
-CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "true", "multiLine": "true",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "encoding": "UTF-8"}
 
 
 def _lines(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -55,7 +53,7 @@ def start_post_export(spark: SparkSession, data_dir: str, out_path: str, quarant
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     if not sinks.path_exists(spark, path):
         return spark.createDataFrame([], EXPORT_SCHEMA)
-    return spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def post_stream_export(spark: SparkSession, data_dir: str, timeout_seconds: float | None = None) -> DataFrame:
@@ -85,8 +83,8 @@ def start_post_capture(spark: SparkSession, data_dir: str, out_path: str, checkp
     return _trigger(writer, once).start()
 
 
-def post_stream_capture(spark: SparkSession, data_dir: str, timeout_seconds: float | None = 600.0) -> DataFrame:
-    """Capture matching raw lines until the input is drained or ``timeout_seconds`` pass."""
+def post_stream_capture(spark: SparkSession, data_dir: str, timeout_seconds: float | None = None) -> DataFrame:
+    """Capture matching raw lines until the input is drained, or ``timeout_seconds`` pass if given."""
     run = run_folder(spark, "post_stream_capture")
     _finish(start_post_capture(spark, data_dir, f"{run}/out", f"{run}/checkpoint"), timeout_seconds)
     if not sinks.path_exists(spark, f"{run}/out"):

@@ -131,6 +131,6 @@ def test_views_orders_correlation_matches_numpy(spark, sf001):
     n = len(p)
     got = orders_model.views_orders_correlation(spark, sf001).first()
     assert got.n == n and got.r == pytest.approx(r, rel=1e-10)
-    assert got.t_stat == pytest.approx(r * math.sqrt((n - 2) / (1 - r * r)), rel=1e-9)
+    assert got.t == pytest.approx(r * math.sqrt((n - 2) / (1 - r * r)), rel=1e-9)
     half = NormalDist().inv_cdf(0.975) / math.sqrt(n - 3)
-    assert got.conf_low == pytest.approx(math.tanh(math.atanh(r) - half), rel=1e-9)
+    assert got.ci_low == pytest.approx(math.tanh(math.atanh(r) - half), rel=1e-9)
