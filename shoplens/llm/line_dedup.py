@@ -68,8 +68,9 @@ def drop_repeated_windows(docs: DataFrame, window: int = 3, id_col: str = "doc_i
 
     A passage is repeated where ``window`` consecutive non-blank lines, compared without outer white space, occurred before. Blank
     lines between removed ones go with them. Documents with fewer lines, a NULL text or a NULL id stay as they are, and rows that share an
-    id are taken as copies of one document and treated alike. Other columns are kept.
+    id are taken as copies of one document and treated alike. Other columns are kept, but for any that have the new ones' names.
     """
+    docs = docs.drop("n_lines", "n_removed")
     keyed = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     repeats = repeated_windows(keyed, window)
     others = [name for name in docs.columns if name != text_col]
