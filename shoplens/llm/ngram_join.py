@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplens.llm.graph import connected_components
 from shoplens.llm.text_arrays import list_column, shingle_sets, text_slices
@@ -49,7 +49,7 @@ def frequent_shingles(docs: DataFrame, length: int, repeats: int = 2) -> np.ndar
 
 
 def set_prefixes(docs: DataFrame, length: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id, size, digest, prefix`` of each document's shingle set."""
+    """``id, size, digest, rare, common`` of each document's shingle set; the last two are its prefix."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,22 +60,21 @@ def set_prefixes(docs: DataFrame, length: int, percent: int, frequent: np.ndarra
                 often = np.zeros(len(shingles), bool)
                 if len(known.value):
                     often = known.value[np.minimum(place, len(known.value) - 1)] == shingles
-                parts, digests = [], []
+                rare, common, digests = [], [], []
                 for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                    own, common = shingles[low:high], often[low:high]
+                    own, known_own = shingles[low:high], often[low:high]
                     size = high - low
                     needed = size - -(-percent * size // 100) + 1 if size else 0
-                    part = own[~common][:needed]
-                    if len(part) < needed:
-                        part = np.concatenate([part, own[common][:needed - len(part)]])
-                    parts.append(part)
+                    rare.append(own[~known_own][:needed])
+                    common.append(own[known_own][:needed - len(rare[-1])])
                     digests.append(int(own.sum()) * 0x9E3779B97F4A7C15 + int(np.bitwise_xor.reduce(own)) & (1 << 64) - 1 if size else 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[texts.first:texts.last], pa.array(np.diff(bounds)), pa.array(np.array(digests, np.uint64).view(np.int64)),
-                     list_column(np.concatenate(parts), np.cumsum([0, *map(len, parts)]))], ["id", "size", "digest", "prefix"])
+                     *(list_column(np.concatenate(parts), np.cumsum([0, *map(len, parts)])) for parts in (rare, common))],
+                    ["id", "size", "digest", "rare", "common"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(prefixes, f"id {id_type}, size long, digest long, prefix array<long>")
+    return docs.mapInArrow(prefixes, f"id {id_type}, size long, digest long, rare array<long>, common array<long>")
 
 
 def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
@@ -83,10 +82,14 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
 
     Sets without another of similar size in the neighbourhood are left out.
     """
-    held = sets.select("id", "size", F.explode("prefix").alias("shingle"))
-    shared = (held.groupBy("shingle").agg(F.min("id").alias("hub"), F.count("*").alias("n"), F.min("size").alias("least"), F.max("size").alias("most"))
-              .where((F.col("n") > 2) | (F.col("n") == 2) & (100 * F.col("least") >= percent * F.col("most"))))
-    members = held.join(shared.select("shingle", "hub"), "shingle").select("hub", "id", "size").distinct()
+    # Few sets hold a rare shingle: one pass over its holders in order is enough. Those of a common one may be a good part of all.
+    order = Window.partitionBy("shingle").orderBy("id")
+    rare = (sets.select("id", "size", F.explode("rare").alias("shingle"))
+            .select("id", "size", F.first("id").over(order).alias("hub"), F.first("size").over(order).alias("hub_size")).where("hub != id")
+            .select("hub", F.inline(F.array(F.struct("id", "size"), F.struct(F.col("hub").alias("id"), F.col("hub_size").alias("size"))))))
+    held = sets.select("id", "size", F.explode("common").alias("shingle"))
+    hubs = held.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").drop("last")
+    members = rare.union(held.join(hubs, "shingle").select("hub", "id", "size")).distinct()
     # Sizes of similar sets fall into one class or two neighbouring ones; a set alone in these has nothing to be compared with.
     members = members.withColumn("class", F.floor(F.log("size") / (1.0001 * math.log(100 / percent))) if percent < 100 else F.col("size"))
     near = F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1))
