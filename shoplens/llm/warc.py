@@ -66,9 +66,11 @@ def parse_records(archive: bytes | memoryview) -> Iterator[tuple[dict[str, str],
 
 
 def build_dictionary(pages: DataFrame) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary from the first SAMPLE_BYTES of SAMPLE_RECORDS records; None if there are too few to learn from."""
-    rows = pages.select("id", "url", F.expr(f"substring(encode(html, 'UTF-8'), 1, {SAMPLE_BYTES})").alias("payload")).orderBy(F.xxhash64("id"), "id")
-    samples = [record(row.id, row.url, bytes(row.payload), "", None, "") for row in rows.limit(SAMPLE_RECORDS).collect()]
+    """A dictionary from the first SAMPLE_BYTES of about SAMPLE_RECORDS records, twice as many at most; None if there are too few to learn from."""
+    rows = pages.select("id", "url", F.expr(f"substring(encode(html, 'UTF-8'), 1, {SAMPLE_BYTES})").alias("payload"))
+    every = max(1, pages.count() // SAMPLE_RECORDS)  # so that tasks send no more than the sample to the driver
+    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).limit(2 * SAMPLE_RECORDS)
+    samples = [record(row.id, row.url, bytes(row.payload), "", None, "") for row in chosen.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8)
     except zstandard.ZstdError:
