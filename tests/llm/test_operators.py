@@ -170,6 +170,16 @@ def test_licence_notices_by_dice(spark):
     assert sorted(found) == [(0, "MIT"), (1, "proprietary"), (6, "Apache-2.0")]
 
 
+def test_licence_notices_stand_anywhere_in_usual_wordings(spark):
+    notices = {"Licensed under the MIT License.": "MIT", "Copyright 2021 Acme Inc. All rights reserved.": "proprietary", "distributed under the terms of the GNU GPL v2": "GPL-2.0",
+               "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "_Released under the ISC licence_": "ISC",
+               "it under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or": "LGPL-2.1",
+               "SPDX-License-Identifier: AGPL-3.0": "AGPL-3.0", "available under the BSD 2-Clause License": "BSD-2-Clause", "licensed under CC BY-SA 3.0": "CC-BY-SA-3.0"}
+    texts = [f"{prose(40)} {notice} {prose(40)}" for notice in notices] + ["Unlike the MIT License, others ask for more.", "filed under the terms of the treaty and its license"]
+    found = [(row.doc_id, row.licence) for row in licenses.licence_notices(table(spark, texts)).collect()]
+    assert sorted(found) == list(enumerate(notices.values()))
+
+
 def test_repeated_windows_keep_first_occurrences(spark):
     passage = [prose(8) for _ in range(5)]
     texts = ["\n".join(["start", *passage, "end"]), "\n".join([*passage[:4], "", "own line"]), "\n".join(["x", *passage[1:3], "y"]), None, "", "a\nb",
