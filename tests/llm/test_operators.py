@@ -147,6 +147,22 @@ def test_nearest_neighbours_have_recall(spark):
     assert vector_search.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_nearest_neighbours_probe_more_of_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BUCKET_SIZE", 1)
+    points = np.random.default_rng(4).normal(size=(4000, 32))
+    vectors = spark.createDataFrame([(i, point.tolist()) for i, point in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(row.query_id, row.vec_id) for row in vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0")).collect()}
+    exact = {(query, other) for query in range(0, 4000, 100) for other in np.argsort(((points - points[query]) ** 2).sum(axis=1))[1:11].tolist()}
+    assert len(found) == 400 and len(found & exact) >= 0.9 * 400
+
+
+def test_nearest_neighbours_of_few_vectors_are_all_found(spark):
+    points = np.random.default_rng(5).normal(size=(8, 64))
+    vectors = spark.createDataFrame([(i, point.tolist()) for i, point in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(row.query_id, row.vec_id) for row in vector_search.nearest_neighbours(vectors, vectors).collect()}
+    assert found == {(i, j) for i in range(8) for j in range(8) if i != j}
+
+
 def test_benchmark_passages_are_found_exact_and_edited(spark):
     items = [prose(40) for _ in range(20)]
     def edited(item: str) -> str:
