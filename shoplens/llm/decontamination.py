@@ -1,13 +1,8 @@
-"""Benchmark passages in a corpus, exact or edited, by the CGK embedding and bit-sampling LSH.
+"""Benchmark passages in a corpus, exact or edited, by the pieces that edits leave whole.
 
-The CGK embedding walks over a sequence: in each step it writes the current word down and moves on
-or stays, as a random bit for that step and word says. Two sequences that differ by few edits soon walk
-in step again, so their edit distance becomes a small Hamming distance of the walks.
-
-Sampled steps of several walks make hash keys. Every item is embedded from each of its first
-few words on, every text from every few words on, over windows as long as the items: one of an item's starts always
-meets a window's start. Windows that share a key with an item are verified by the exact edit distance in words
-between the item and the best stretch of text around the window.
+An item that may take e edits is cut into e + 1 pieces. Each edit changes one piece at most, so every occurrence holds one
+piece at least word for word, no more than e words from its place in the item. Places where a text has a piece are
+verified by the exact edit distance in words between the item and the best stretch of text around them: no occurrence is missed.
 
 Benchmark items go round in blocks of bounded size, each of which takes one pass over the texts.
 """
@@ -22,24 +17,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplens.llm.text_arrays import Texts, lower_ascii, mix, span_hashes, text_slices, word_spans
+from shoplens.llm.text_arrays import Texts, lower_ascii, run_hashes, span_hashes, text_slices, word_spans
 
-#: Words between the windows' starts, for items of at least twice as many words.
-STRIDE = 8
-#: Independent walks, keys sampled from each and steps in a key: where a tenth of an item's words is edited, one key at
-#: least agrees with a probability of about 0.99.
-WALKS, KEYS, STEPS = 3, 8, 3
+#: Words of a piece that are compared at most.
+PIECE_WORDS = 8
 #: Benchmark items handled in one pass.
 BLOCK_ITEMS = 50_000
 _TABLE_BITS = 22
 
 
 class Index(NamedTuple):
-    """A block of items: their word hashes, and the keys of their walks by stride and window size."""
+    """A block of items: their word hashes, and the hashes of their pieces by number of words."""
 
     ids: list
     words: list[np.ndarray]
-    classes: dict[int, dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]]  # filter bits, sorted keys, item of each key
+    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]  # filter bits, sorted hashes, item of each and its place there
 
 
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,56 +40,28 @@ def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), starts, ends
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Keys of the walks over ``words`` from each of ``starts``, for windows of each of ``sizes`` words: (size, keys)."""
-    padded = np.append(words, np.zeros(2 * max(sizes) + 1, np.uint64))
-    for walk in range(WALKS):
-        moves = mix(padded + np.uint64(walk + 1))
-        at, places = starts.copy(), []
-        for size in sorted(sizes):
-            for step in range(len(places), 2 * size):  # a walk takes two steps a word on average
-                places.append(at)
-                bits = moves[at]
-                bits >>= np.uint64(step % 64)
-                bits &= np.uint64(1)
-                at = at + bits.view(np.int64)
-            random = np.random.default_rng((walk, size))
-            for key in range(KEYS):
-                total = np.full(len(starts), (walk * KEYS + key) * 0x9E37 + size, np.uint64)
-                for part in range(STEPS):  # one step from each part of the walk
-                    step = int((part + random.random()) * 2 * size / STEPS)
-                    total *= np.uint64(0xD6E8FEB86659FD93)
-                    total += padded[places[step]]
-                yield size, mix(total)
-
-
-def _window(words: int) -> tuple[int, int]:
-    """The stride and the window size by which items of so many words are searched: all their first ``stride`` starts leave a window."""
-    stride = min(STRIDE, (words + 1) // 2)
-    return stride, 1 << (words - stride + 1).bit_length() - 1
-
-
-def build_index(ids: list, texts: list[str]) -> Index:
-    """The search index of benchmark items; those without words match nothing."""
+def build_index(ids: list, texts: list[str], share: float) -> Index:
+    """The search index of benchmark items of which a ``share`` of words may be edited; those without words match nothing."""
     words = []
     for part in text_slices(pa.array(texts, pa.string())):
         hashes, starts, _ = _word_hashes(part)
         bounds = np.searchsorted(starts, part.offsets)
         words += [hashes[low:high] for low, high in zip(bounds[:-1], bounds[1:])]
-    found: dict[tuple[int, int], list[tuple[np.ndarray, np.ndarray]]] = {}
+    found: dict[int, list[tuple[int, int, int]]] = {}
     for item, own in enumerate(words):
-        if len(own):
-            stride, size = _window(len(own))
-            for _, keys in walk_keys(own, np.arange(stride), [size]):
-                found.setdefault((stride, size), []).append((keys, np.full(len(keys), item)))
-    classes = {}
-    for (stride, size), parts in found.items():
-        keys, items = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys)
+        count = int(share * len(own)) + 1
+        cuts = [len(own) * piece // count for piece in range(count + 1)] if len(own) else []
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            size = min(high - low, PIECE_WORDS)
+            found.setdefault(size, []).append((int(run_hashes(own[low:low + size], size)[0]), item, low))
+    pieces = {}
+    for size, rows in found.items():
+        hashes, items, places = zip(*sorted(rows))
+        known = np.array(hashes, np.uint64)
         table = np.zeros(1 << _TABLE_BITS, bool)
-        table[keys >> np.uint64(64 - _TABLE_BITS)] = True
-        classes.setdefault(stride, {})[size] = table, keys[order], items[order]
-    return Index(ids, words, classes)
+        table[known >> np.uint64(64 - _TABLE_BITS)] = True
+        pieces[size] = table, known, np.array(items), np.array(places)
+    return Index(ids, words, pieces)
 
 
 def best_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -120,28 +84,27 @@ def best_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 def _search(index: Index, words: np.ndarray, bounds: np.ndarray, share: float) -> Iterator[tuple[int, int, int, int, int]]:
     """``text, item, distance, first word, end word`` of every item found in a text."""
-    candidates = set()
-    for stride, classes in index.classes.items() if len(words) else ():
-        starts = np.concatenate([np.arange(low, high, stride) for low, high in zip(bounds[:-1], bounds[1:])])
-        for size, keys in walk_keys(words, starts, list(classes)):
-            table, known, items = classes[size]
-            hits = np.flatnonzero(table[keys >> np.uint64(64 - _TABLE_BITS)])
-            low, high = np.searchsorted(known, keys[hits]), np.searchsorted(known, keys[hits], "right")
-            for at, first, last in zip(starts[hits].tolist(), low.tolist(), high.tolist()):
-                candidates.update((at, item) for item in items[first:last].tolist())
-    seen: dict[int, int] = {}  # up to where an item was searched
-    for at, item in sorted(candidates):
+    candidates = []
+    for size, (table, known, items, places) in index.pieces.items():
+        runs = run_hashes(words, size)
+        hits = np.flatnonzero(table[runs >> np.uint64(64 - _TABLE_BITS)])
+        low, high = np.searchsorted(known, runs[hits]), np.searchsorted(known, runs[hits], "right")
+        for at, first, last in zip(hits.tolist(), low.tolist(), high.tolist()):
+            candidates += [(at, item, place) for item, place in zip(items[first:last].tolist(), places[first:last].tolist())]
+    seen: dict[tuple[int, int], int] = {}  # up to where an item was found in a text
+    for at, item, place in sorted(candidates):
         own = index.words[item]
-        if at < seen.get(item, -1):
-            continue
         text = int(np.searchsorted(bounds, at, "right")) - 1
-        slack = int(share * len(own)) + STRIDE
-        low, high = max(bounds[text], at - slack), min(bounds[text + 1], at + len(own) + slack)
+        done = seen.get((text, item), 0)
+        if at < done:
+            continue
+        edits = int(share * len(own))
+        low, high = max(bounds[text], done, at - place - edits), min(bounds[text + 1], at - place + len(own) + edits)
         if np.isin(own, words[low:high]).sum() < (1 - share) * len(own):  # each missing word is an edit
             continue
         distance, first, end = best_stretch(own, words[low:high])
         if distance <= share * len(own):
-            seen[item] = int(low) + end
+            seen[text, item] = int(low) + end
             yield text, item, distance, int(low) + first - int(bounds[text]), int(low) + end - int(bounds[text])
 
 
@@ -150,10 +113,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float
     """One row per occurrence of a benchmark item in a text: ``id, item, distance, first_word, end_word``.
 
     An occurrence is a stretch of words that takes at most ``share`` of the item's number of words in inserted, deleted or changed
-    words; ASCII letters count in lower case. Exact occurrences are always found; edited ones with a probability that WALKS and KEYS
-    set. NULL and empty texts and items match nothing, NULL ids are kept, repeated rows are each searched, and other
+    words, fewer than all; ASCII letters count in lower case. NULL and empty texts and items match nothing, NULL ids are kept, repeated rows are each searched, and other
     columns are ignored. An empty benchmark gives no rows.
     """
+    if not 0 <= share < 1:
+        raise ValueError("the share of edited words must be at least 0 and less than 1")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     schema = (f"{id_col} {texts.schema['id'].dataType.simpleString()}, {item_col} {items.schema['item'].dataType.simpleString()}, "
@@ -162,7 +126,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
-        index = docs.sparkSession.sparkContext.broadcast(build_index([row.item for row in rows], [row.text for row in rows]))
+        index = docs.sparkSession.sparkContext.broadcast(build_index([row.item for row in rows], [row.text for row in rows], share))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

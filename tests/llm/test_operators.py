@@ -178,6 +178,18 @@ def test_benchmark_passages_are_found_exact_and_edited(spark):
     assert decontamination.find_benchmark_passages(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_are_found_up_to_the_limit_of_edits(spark):
+    items = [prose(39) for _ in range(120)]
+    def edited(item: str, kind: int) -> str:
+        words = item.split()
+        places = [range(7), range(16, 23), range(32, 39), RANDOM.sample(range(39), 7)][kind]
+        return " ".join(word if i not in places else "changed" for i, word in enumerate(words) if kind or i not in places)
+    texts = [f"{prose(50 + i % 8)} {edited(item, i % 4)} {prose(50)}" for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_benchmark_passages(table(spark, texts), benchmark).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i) for i in range(120)]
+
+
 def test_licence_notices_by_dice(spark):
     texts = [f"{prose(30)}\nReleased under the MIT License.\n{prose(9)}", "All  RIGHTS reserved!", prose(50), None, "", "licence",
              prose(5) + "\n\nLicensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file\nexcept in compliance with "
