@@ -4,10 +4,11 @@ Spark's exact ``percentile`` aggregate merges every distinct value of a group
 into one buffer, which does not survive a group holding a third of 100 TB.
 Here each wanted rank is first bracketed by ``percentile_approx`` (a
 mergeable summary with rank error at most m/accuracy). One more pass then
-counts, exactly, the values below each bracket and gathers only the values
-inside it, about 6 m/accuracy per bracket; the accuracy is raised for very
+counts, exactly, the values below each bracket and gathers only the distinct values
+inside it with their numbers of rows, about 6 m/accuracy per bracket at most, however often
+a value is repeated; the accuracy is raised for very
 large groups so that a bracket stays within a fixed size. The wanted order statistics are
-read from the sorted bracket by position, and any bracket that turns out not
+read from the sorted bracket by running sums of these numbers, and any bracket that turns out not
 to contain its rank is retried with a finer summary.
 
 Interpolation follows position (m - 1) p in sorted order, the usual
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.mathx import is_defined
@@ -29,6 +30,21 @@ from shoplens.session import checkpoint_root
 BROADCAST_GROUPS = 100_000
 
 
+def counted_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key: ``__vals``, the distinct values in order, each with its number of rows, and ``__n``, the number of all rows."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("__rows"))
+    return counts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(F.col(value).alias("x"), F.col("__rows").alias("n")))).alias("__vals"),
+                                     F.sum("__rows").alias("__n"))
+
+
+def _value_at(values: Column, place: Column) -> Column:
+    """The value at a place, from 1 on, of the rows that ``counted_values`` counted."""
+    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("double").alias("x"))
+    return F.aggregate(values, start, lambda held, item: F.struct(
+        (held["seen"] + item["n"]).alias("seen"),
+        F.when(held["seen"] < place, item["x"]).otherwise(held["x"]).alias("x")), lambda held: held["x"])
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
                     accuracy: int = 20_000, max_rounds: int = 4, max_bracket: int = 2_000_000,
                     max_accuracy: int = 2_000_000) -> DataFrame:
@@ -79,18 +95,18 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
         below = placed.groupBy(*key).agg(F.array(*[
             F.count_if(F.col("__x") < F.element_at("__lo", i + 1)) for i in range(n_probs)]).alias("__below"))
         below = below.select(*key, F.posexplode("__below").alias("__j", "__c"))
-        inside = placed.select(*key, "__x", F.explode(F.filter(idx, lambda i: (
+        inside = counted_values(placed.select(*key, "__x", F.explode(F.filter(idx, lambda i: (
             (F.col("__x") >= F.element_at("__lo", i + 1)) & (F.col("__x") <= F.element_at("__hi", i + 1))
-        ))).alias("__j")).groupBy(*key, "__j").agg(F.array_sort(F.collect_list("__x")).alias("__vals"))
+        ))).alias("__j")), [*key, "__j"], "__x")
 
         h = (F.col("__m") - 1) * F.element_at(prob_array, F.col("__j") + 1)
         r = F.floor(h)
         frac = h - r
-        first = (r - F.col("__c") + 1).cast("int")
-        size = F.coalesce(F.size("__vals"), F.lit(0))
+        first = r - F.col("__c") + 1
+        size = F.coalesce(F.col("__n"), F.lit(0))
         ok = (first >= 1) & (first <= size) & ((frac == 0) | (first + 1 <= size))
-        v0 = F.element_at("__vals", F.when(ok, first).otherwise(F.lit(1)))
-        v1 = F.element_at("__vals", F.when(ok & (frac > 0), first + 1).when(ok, first).otherwise(F.lit(1)))
+        v0 = _value_at(F.col("__vals"), first)
+        v1 = _value_at(F.col("__vals"), F.when(frac > 0, first + 1).otherwise(first))
         combined = (below.join(brackets.select(*key, "__m"), key)
                     .join(inside, key + ["__j"], "left")
                     .select(*key, "__j", "__m", ok.alias("__ok"), (v0 + frac * (v1 - v0)).alias("__q"))

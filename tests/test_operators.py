@@ -113,6 +113,28 @@ def test_stream_track_term_or_box(spark):
     assert sorted(r.post_id for r in stream_track(df, ["#deal"]).collect()) == [1]
 
 
+def test_exact_quantiles_hold_a_repeated_value_once(spark, monkeypatch):
+    import numpy as np
+
+    from shoplens.operators import quantiles
+
+    largest = []
+    counted = quantiles.counted_values
+
+    def watched(*args):
+        found = counted(*args)
+        largest.append(found.agg(F.max(F.size("__vals"))).first()[0])
+        return found
+
+    monkeypatch.setattr(quantiles, "counted_values", watched)
+    values = [5.0] * 4000 + [float(i) for i in range(10, 4010)] + [-1.5] * 3
+    rows = spark.createDataFrame([(value,) for value in values], "v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.5001, 0.9, 1.0]
+    row = quantiles.exact_quantiles(rows, "v", probs).first()
+    assert row.present == len(values) and np.allclose(row.quantiles, np.quantile(values, probs))
+    assert max(largest) < 100
+
+
 def test_exact_quantiles_match_numpy_with_small_brackets(spark):
     import numpy as np
 
