@@ -20,8 +20,10 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shoplens.session import run_folder
+
 #: Words that are encoded once for all texts, and the bytes that each may have. Other words cost time, not results.
-FREQUENT, LONGEST = 1 << 17, 32
+FREQUENT, LONGEST = 1 << 18, 32
 #: Stands before the tokens of a word that can't be joined further. Unicode keeps this code point free of characters.
 _DONE = "\U0010FFFF"
 
@@ -110,9 +112,18 @@ class BpeCodec:
 
 
 def frequent_words(words: DataFrame, codec: BpeCodec) -> LiteralMap:
-    """The tokens of the ``FREQUENT`` most frequent words of up to ``LONGEST`` bytes; ``words`` has one ``word`` a row."""
-    counted = words.where(F.octet_length("word") <= LONGEST).groupBy("word").agg(F.count("*").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT)
+    """The tokens of the most frequent words of up to ``LONGEST`` bytes, at most ``FREQUENT``; ``words`` has one ``word`` a row."""
+    spark = words.sparkSession
+    folder = run_folder(spark, "bpe-words")
+    (words.where(F.octet_length("word") <= LONGEST).groupBy("word").agg(F.count("*").alias("n"))
+     .withColumn("level", F.floor(8 * F.log2("n")).cast("int")).write.parquet(folder))
+    counted, taken, lowest = spark.read.parquet(folder), 0, 8 * 64
+    for row in counted.groupBy("level").agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        taken += row.words
+        if taken > FREQUENT:
+            break
+        lowest = row.level
+    top = counted.where(F.col("level") >= lowest)
     return LiteralMap(dict(top.select("word", codec.encode_word(F.col("word")).alias("tokens")).collect()))
 
 
