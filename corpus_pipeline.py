@@ -15,22 +15,31 @@ from shoplens.session import run_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the limit."""
-    scored = toxicity.toxicity_scores(docs, toxicity.training_labels(spark, sf_dir))
-    return scored.where(F.col("score") < toxicity.TOXIC).select(docs.columns)
+    """Documents whose toxicity score stays below the limit; those without words are kept, and rows that repeat are treated alike."""
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    return toxicity.toxicity_scores(rows, toxicity.training_labels(spark, sf_dir)).where(F.col("score") < toxicity.TOXIC).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occurred before; those with nothing else go."""
-    cleaned = line_dedup.drop_repeated_windows(docs).where("n_removed = 0 or n_removed < n_lines")
-    length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without the passages that occurred before; those with nothing else go. ``n_chars``, if there, follows the text.
+
+    NULL and empty texts, and rows without an id, stay as they are.
+    """
+    cleaned = line_dedup.drop_repeated_windows(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))).where("n_removed = 0 or n_removed < n_lines")
+    columns = {name: F.col("row").getField(name) for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(columns["n_chars"])
+        columns["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates, once for each text that has this id.
+
+    NULL and empty texts are nobody's duplicates, and rows without an id only of rows with the same text.
+    """
     copies = ngram_join.near_duplicate_groups(docs).where("component_id != doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@
    common passages rarely bring documents together.
 2. Documents with the same set count as one. For every prefix shingle held by several sets, all
    of them join the neighbourhood of its smallest holder. Any two similar sets meet in one.
-3. A neighbourhood's documents are searched by T-occurrence: an inverted index is built over
+3. Most sets of a neighbourhood only share a common passage. So short sketches meet first: a set's sketch has a bit for each
+   of a few hundred places, which says whether an odd number of its shingles fall there. Two sketches can't differ in more
+   places than their sets do in shingles, so sets whose sketches differ too much are never sent on, and no link is lost.
+4. The texts of each group of sets that may be similar are searched by T-occurrence: an inverted index is built over
    their shingles, the short lists are merged, the long ones are probed by binary search for
    what is left (DivideSkip), and sets that reach the required overlap are linked. Sets
    already connected aren't compared again, so a group gives at most one link for each set.
-4. Links become components.
+5. Links become components.
 
-A large neighbourhood is cut into blocks, each pair of which is searched by a task of its own.
+A large neighbourhood or group is cut into blocks, each pair of which is compared by a task of its own.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplens.llm.graph import connected_components
@@ -30,6 +34,8 @@ from shoplens.session import run_folder
 
 #: Shingles that one search may hold: about 30 MB.
 SEARCH_SHINGLES = 1 << 22
+#: Shingles whose sketches are compared at once: their sketches take about 8 MB.
+SKETCHED_SHINGLES = 1 << 24
 #: Most frequent shingles that the prefix order knows of. Leaving one out costs time, not results.
 FREQUENT = 1 << 18
 
@@ -48,8 +54,14 @@ def frequent_shingles(docs: DataFrame, length: int, repeats: int = 2) -> np.ndar
     return np.sort(np.array([row.shingle for row in top.limit(FREQUENT).collect()], np.int64).view(np.uint64))
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each of 64 places or more, at least as many as there are ``shingles``: whether an odd number of them fall there."""
+    places = max(64, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles >> np.uint64(20)) & np.uint64(places - 1), minlength=places) & 1, bitorder="little").tobytes()
+
+
 def set_prefixes(docs: DataFrame, length: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id, size, digest, rare, common`` of each document's shingle set; the last two are its prefix."""
+    """``id, size, digest, sketch, rare, common`` of each document's shingle set; the last two are its prefix."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,21 +72,22 @@ def set_prefixes(docs: DataFrame, length: int, percent: int, frequent: np.ndarra
                 often = np.zeros(len(shingles), bool)
                 if len(known.value):
                     often = known.value[np.minimum(place, len(known.value) - 1)] == shingles
-                rare, common, digests = [], [], []
+                rare, common, digests, sketches = [], [], [], []
                 for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                     own, known_own = shingles[low:high], often[low:high]
                     size = high - low
                     needed = size - -(-percent * size // 100) + 1 if size else 0
                     rare.append(own[~known_own][:needed])
                     common.append(own[known_own][:needed - len(rare[-1])])
+                    sketches.append(parity_sketch(own) if size else b"")
                     digests.append(int(own.sum()) * 0x9E3779B97F4A7C15 + int(np.bitwise_xor.reduce(own)) & (1 << 64) - 1 if size else 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[texts.first:texts.last], pa.array(np.diff(bounds)), pa.array(np.array(digests, np.uint64).view(np.int64)),
-                     *(list_column(np.concatenate(parts), np.cumsum([0, *map(len, parts)])) for parts in (rare, common))],
-                    ["id", "size", "digest", "rare", "common"])
+                     pa.array(sketches, pa.binary()), *(list_column(np.concatenate(parts), np.cumsum([0, *map(len, parts)])) for parts in (rare, common))],
+                    ["id", "size", "digest", "sketch", "rare", "common"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(prefixes, f"id {id_type}, size long, digest long, rare array<long>, common array<long>")
+    return docs.mapInArrow(prefixes, f"id {id_type}, size long, digest long, sketch binary, rare array<long>, common array<long>")
 
 
 def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
@@ -98,6 +111,83 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     return members.join(company, ["hub", "class"], "left_semi").select("hub", "id", "size")
 
 
+def possible_groups(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """A group number for each set: sets that may be similar by their sketches are in one group, and a set without such a partner has -1."""
+    order = np.argsort(sizes, kind="stable")
+    widths = np.array([len(sketches[i]) for i in order])
+    by_width = {int(width): order[widths == width] for width in np.unique(widths)}
+    matrices = {width: np.frombuffer(b"".join(sketches[i] for i in rows), np.uint64).reshape(len(rows), -1) for width, rows in by_width.items()}
+    group, paired = np.arange(len(sizes)), np.zeros(len(sizes), bool)
+    for width, rows in by_width.items():
+        own = matrices[width]
+        for other in (width // 2, width):  # sizes of similar sets differ by a third at most, so their widths by one step
+            if other not in matrices:
+                continue
+            # Halves laid on each other are the sketch with half as many places.
+            compared = own if other == width else own[:, :own.shape[1] // 2] ^ own[:, own.shape[1] // 2:]
+            others, other_sizes = by_width[other], sizes[by_width[other]]
+            first = np.searchsorted(other_sizes, -(-percent * sizes[rows] // 100))
+            for at, row in enumerate(rows.tolist()):
+                low, high = first[at], at if other == width else len(others)
+                if low >= high:
+                    continue
+                apart = np.bitwise_count(matrices[other][low:high] ^ compared[at]).sum(axis=1, dtype=np.int64)
+                found = others[low:high][(100 + percent) * apart <= (100 - percent) * (sizes[row] + other_sizes[low:high])]
+                if len(found):
+                    paired[row] = paired[found] = True
+                    joined = np.unique(group[found])
+                    joined = joined[joined != group[row]]
+                    if len(joined):
+                        group[np.isin(group, joined)] = group[row]
+    return np.where(paired, group, -1)
+
+
+def possible_partners(members: DataFrame, percent: int) -> DataFrame:
+    """``hub, id, size`` of sets that may be similar to another of their search; ``hub`` is the smallest id of those that may be connected.
+
+    ``members`` has ``search, id, size, sketch`` and is dealt out and sorted by search.
+    """
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # rows of the last search, which may go on in the next batch
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held else table
+            keys = table["search"].combine_chunks()
+            starts = np.flatnonzero(np.append(True, pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)))
+            yield from searches(table.slice(0, starts[-1]), starts)
+            held = table.slice(starts[-1])
+        if held:
+            yield from searches(held, np.array([0, len(held)]))
+
+    def searches(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ids, sizes, sketches = table["id"].to_pylist(), table["size"].to_numpy(), table["sketch"].to_pylist()
+        hubs, rows = [], []
+        for low, high in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            groups = possible_groups(sizes[low:high], sketches[low:high], percent).tolist()
+            smallest = {}
+            for group, own in zip(groups, ids[low:high]):
+                smallest[group] = min(own, smallest.get(group, own))
+            found = [i for i, group in enumerate(groups) if group >= 0]
+            hubs += [smallest[groups[i]] for i in found]
+            rows += [low + i for i in found]
+        id_type = table.schema.field("id").type
+        yield pa.RecordBatch.from_arrays([pa.array(hubs, id_type), pa.array([ids[i] for i in rows], id_type), pa.array(sizes[rows])], ["hub", "id", "size"])
+
+    id_type = members.schema["id"].dataType.simpleString()
+    return members.mapInArrow(screen, f"hub {id_type}, id {id_type}, size long").distinct()
+
+
+def in_searches(near: DataFrame, shingles: int) -> DataFrame:
+    """``id, search, block, size``: the sets of each ``hub``, or of each pair of its blocks if they hold more ``shingles`` than one task should."""
+    weights = near.groupBy("hub").agg(F.sum("size").alias("weight"))
+    blocks = F.when(F.col("weight") <= shingles, 1).otherwise(F.ceil(2 * F.col("weight") / shingles).cast("int"))
+    return (near.join(weights, "hub").withColumn("blocks", blocks)
+            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("id", F.struct("hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("search"), "block", "size"))
+
+
 def search_links(sets: list[np.ndarray], percent: int, apart: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all similar ``sets`` (sorted distinct shingles), by T-occurrence search with DivideSkip.
 
@@ -192,14 +282,11 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 75, i
     copies = (sets.select("id", "digest", "size").join(firsts, ["digest", "size"]).where("id != first")
               .select("id", F.col("first")).distinct())
     neighbourhoods(sets.where("size > 0").join(copies, "id", "left_anti"), percent).write.parquet(f"{folder}/neighbourhoods")
-    near = spark.read.parquet(f"{folder}/neighbourhoods")
+    near = in_searches(spark.read.parquet(f"{folder}/neighbourhoods"), SKETCHED_SHINGLES).withColumn("search", F.xxhash64("search"))
+    sketched = near.join(sets.select("id", "size", "sketch").distinct(), ["id", "size"]).select("search", "id", "size", "sketch")
+    possible_partners(sketched.repartition("search").sortWithinPartitions("search"), percent).write.parquet(f"{folder}/partners")
 
-    weights = near.groupBy("hub").agg(F.sum("size").alias("weight"))
-    blocks = F.ceil(2 * F.col("weight") / SEARCH_SHINGLES).cast("int")
-    cells = (near.join(weights, "hub").withColumn("blocks", F.when(F.col("weight") <= SEARCH_SHINGLES, 1).otherwise(blocks))
-             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", F.struct("hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("search"), "block"))
+    cells = in_searches(spark.read.parquet(f"{folder}/partners"), SEARCH_SHINGLES)
     members = cells.join(texts, "id").repartition("search").sortWithinPartitions("search")
     links = neighbourhood_links(members, length, percent)
     components = connected_components(links.union(copies.select("id", "first")))

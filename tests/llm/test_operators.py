@@ -89,7 +89,11 @@ def test_quality_finds_junk_passages(spark):
     assert scores[200] == scores[201] and 0 <= scores[200] <= 1
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("limit", [None, 1500])  # with the small one, groups are cut into blocks
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(ngram_join, "SEARCH_SHINGLES", limit)
+        monkeypatch.setattr(ngram_join, "SKETCHED_SHINGLES", limit)
     base = [prose(60) for _ in range(12)]
     def edit(text: str) -> str:
         words = text.split()
@@ -112,6 +116,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert ngram_join.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_sketches_lose_no_similar_pair():
+    draw = np.random.default_rng(8)
+    sets = [np.unique(draw.integers(0, 1 << 63, draw.integers(1, 400), dtype=np.uint64)) for _ in range(60)]
+    for own in sets[:60]:
+        kept = draw.random(len(own)) > draw.choice([0.02, 0.1, 0.3])
+        sets.append(np.union1d(own[kept], draw.integers(0, 1 << 63, draw.integers(0, 20), dtype=np.uint64)))
+    sets = [own for own in sets if len(own)]
+    groups = ngram_join.possible_groups(np.array([len(own) for own in sets]), [ngram_join.parity_sketch(own) for own in sets], 75)
+    for i, own in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            shared = len(np.intersect1d(own, other))
+            if 100 * shared >= 75 * (len(own) + len(other) - shared):
+                assert groups[i] == groups[j] >= 0
+    assert (groups < 0).sum() > 20
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "<p>" + prose(60) + "</p>"
     rows = [(5, "http://a.b/ c", large), (3, None, large), (9, "http://a.b/d", large), (4, "u", "short"), (6, "u", "short"), (7, "u", None),
