@@ -90,10 +90,10 @@ def set_prefixes(docs: DataFrame, length: int, percent: int, frequent: np.ndarra
     return docs.mapInArrow(prefixes, f"id {id_type}, size long, digest long, sketch binary, rare array<long>, common array<long>")
 
 
-def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
+def neighbourhoods(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """``hub, id, size``: sets that hold a prefix shingle of ``hub``, the smallest of the shingle's holders.
 
-    Sets without another of similar size in the neighbourhood are left out.
+    Sets without another of similar size in the neighbourhood are left out. The others are looked for in what ``folder`` holds then.
     """
     # Few sets hold a rare shingle: one pass over its holders in order is enough. Those of a common one may be a good part of all.
     order = Window.partitionBy("shingle").orderBy("id")
@@ -105,6 +105,8 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     members = rare.union(held.join(hubs, "shingle").select("hub", "id", "size")).distinct()
     # Sizes of similar sets fall into one class or two neighbouring ones; a set alone in these has nothing to be compared with.
     members = members.withColumn("class", F.floor(F.log("size") / (1.0001 * math.log(100 / percent))) if percent < 100 else F.col("size"))
+    members.write.parquet(folder)
+    members = sets.sparkSession.read.parquet(folder)
     near = F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1))
     company = (members.groupBy("hub", "class").agg(F.count("*").alias("n")).select("hub", near.alias("class"), "n")
                .groupBy("hub", "class").agg(F.sum("n").alias("n")).where("n > 1"))
@@ -281,13 +283,15 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 75, i
     firsts = sets.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     copies = (sets.select("id", "digest", "size").join(firsts, ["digest", "size"]).where("id != first")
               .select("id", F.col("first")).distinct())
-    neighbourhoods(sets.where("size > 0").join(copies, "id", "left_anti"), percent).write.parquet(f"{folder}/neighbourhoods")
+    # These joins shuffle at every size: their small sides grow with the documents.
+    distinct = sets.where("size > 0").drop("sketch").join(copies.hint("merge"), "id", "left_anti")
+    neighbourhoods(distinct, percent, f"{folder}/members").write.parquet(f"{folder}/neighbourhoods")
     near = in_searches(spark.read.parquet(f"{folder}/neighbourhoods"), SKETCHED_SHINGLES).withColumn("search", F.xxhash64("search"))
     sketched = near.join(sets.select("id", "size", "sketch").distinct(), ["id", "size"]).select("search", "id", "size", "sketch")
     possible_partners(sketched.repartition("search").sortWithinPartitions("search"), percent).write.parquet(f"{folder}/partners")
 
     cells = in_searches(spark.read.parquet(f"{folder}/partners"), SEARCH_SHINGLES)
-    members = cells.join(texts, "id").repartition("search").sortWithinPartitions("search")
+    members = cells.hint("merge").join(texts, "id").repartition("search").sortWithinPartitions("search")
     links = neighbourhood_links(members, length, percent)
     components = connected_components(links.union(copies.select("id", "first")))
     sizes = sets.groupBy("id").agg(F.max("size").alias("n_shingles"))
