@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import conversion, dimension, follows, orders_model, posts, product_profile, vertical_revenue
+from shoplens.plans import (conversion, dimension, follows, journeys, orders_model, posts, product_profile, traffic_store,
+                            vertical_revenue)
 from shoplens.streaming import conversion_streams, post_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (conversion, dimension, vertical_revenue, follows, orders_model, product_profile, posts,
+_MODULES = (conversion, journeys, traffic_store, dimension, vertical_revenue, follows, orders_model, product_profile, posts,
             conversion_streams, post_streams)
 
 # Query functions per module, in the order a reader meets them.
@@ -21,6 +22,8 @@ JOB_NAMES = {
                  "named_metric_set", "conversion_by_product_feature", "order_currency_mix",
                  "approx_daily_visitors", "approx_client_reach", "late_page_views", "order_id_conflicts",
                  "client_conversion_summary"),
+    journeys: ("last_touch_revenue", "client_session_report"),
+    traffic_store: ("traffic_store_load",),
     dimension: ("client_dimension_load", "missing_site_report", "client_load_stage_counts", "crm_site_records",
                 "crm_page_audit",
                 "active_shard_clients", "client_site_matches", "blocklist_removed_rows", "booked_amount_in_base",

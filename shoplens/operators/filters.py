@@ -19,10 +19,13 @@ def event_scope(df: DataFrame, start, end, client: str | None = None, product: s
     (lower-cased client) and ``date`` (calendar day of ``ts``). A table that
     already stores ``client_key`` is filtered on that column, which Parquet
     statistics and partitioning can prune, instead of on ``lower(client)``.
+    Likewise, a stored ``date`` lets the scan skip the partitions of other days.
     """
-    as_date(start), as_date(end)
+    first, last = as_date(start), as_date(end)
     key = F.col("client_key") if "client_key" in df.columns else F.lower("client")
     out = df.where(in_whole_days(F.col(ts), start, end))
+    if "date" in df.columns:
+        out = out.where(F.col("date").between(F.lit(first), F.lit(last)))
     if client is not None:
         out = out.where(key == F.lit(client.lower()))
     if product is not None:
