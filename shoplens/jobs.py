@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (conversion, dimension, follows, journeys, orders_model, posts, product_profile, traffic_store,
-                            vertical_revenue)
+from shoplens.plans import (conversion, dimension, feature_reach, follows, journeys, orders_backtest, orders_model, post_archive, posts,
+                            product_profile, traffic_store, vertical_revenue)
 from shoplens.streaming import conversion_streams, post_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (conversion, journeys, traffic_store, dimension, vertical_revenue, follows, orders_model, product_profile, posts,
-            conversion_streams, post_streams)
+_MODULES = (conversion, journeys, feature_reach, traffic_store, dimension, vertical_revenue, follows, orders_model, orders_backtest,
+            product_profile, posts, post_archive, conversion_streams, post_streams)
 
 # Query functions per module, in the order a reader meets them.
 JOB_NAMES = {
@@ -23,6 +23,7 @@ JOB_NAMES = {
                  "approx_daily_visitors", "approx_client_reach", "late_page_views", "order_id_conflicts",
                  "client_conversion_summary"),
     journeys: ("last_touch_revenue", "client_session_report"),
+    feature_reach: ("feature_exposure_lift", "unseen_syndication"),
     traffic_store: ("traffic_store_load",),
     dimension: ("client_dimension_load", "missing_site_report", "client_load_stage_counts", "crm_site_records",
                 "crm_page_audit",
@@ -35,11 +36,14 @@ JOB_NAMES = {
                    "orders_simple_regressions", "orders_model_comparison", "orders_forecast",
                    "orders_scenario_scoring", "orders_model_by_group", "orders_forecast_by_group",
                    "views_orders_correlation"),
+    orders_backtest: ("orders_model_backtest",),
     product_profile: ("product_numeric_summary", "product_category_summary", "product_histograms",
                       "orders_scatter_grid", "product_pair_matrix", "approx_product_quartiles",
                       "product_month_coverage"),
     posts: ("post_records", "post_search", "post_term_matches", "posts_since", "posts_in_language", "posts_in_box",
-            "posts_near_point", "hashtag_daily_counts", "top_hashtags", "top_posting_users"),
+            "posts_near_point", "hashtag_daily_counts", "top_hashtags", "top_posting_users",
+            "campaign_reach_report"),
+    post_archive: ("post_archive_load",),
     post_streams: ("post_stream_export", "post_stream_capture", "post_stream_hourly_counts"),
     conversion_streams: ("page_view_stream_daily_visitors", "order_stream_daily_revenue",
                          "conversion_stream_report"),
