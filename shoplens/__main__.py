@@ -3,8 +3,9 @@
     python -m shoplens list
     python -m shoplens run conversion_report --data /data/clickstream --out /out/report --format csv
     python -m shoplens explain conversion_report --data /data/clickstream
+    python -m shoplens client-reports --data /data/clickstream --table clients --out /out/reports
 
-``run`` uses the active cluster configuration when launched with
+``client-reports`` replaces the client table and, if that succeeds, writes every client's report. ``run`` uses the active cluster configuration when launched with
 spark-submit; otherwise it starts a local session.
 """
 
@@ -16,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shoplens.jobs import describe, jobs
+from shoplens.plans.client_reports import client_report_run
 
 
 def _session(local_cores: int | None) -> SparkSession:
@@ -38,6 +40,11 @@ def main(argv: list[str] | None = None) -> int:
         if command == "run":
             p.add_argument("--out", required=True, help="output folder (replaced)")
             p.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    reports = sub.add_parser("client-reports", help="load the client table, then write every client's conversion report")
+    reports.add_argument("--data", required=True, help="folder holding the input tables (<table>.parquet)")
+    reports.add_argument("--table", required=True, help="client table (replaced once the new rows are checked)")
+    reports.add_argument("--out", required=True, help="folder for the reports")
+    reports.add_argument("--local", type=int, default=None, metavar="CORES", help="run on a local session")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -45,6 +52,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:34s} {describe(name)}")
         return 0
     spark = _session(args.local)
+    if args.command == "client-reports":
+        client_report_run(spark, args.data, args.table, args.out)
+        return 0
     df = jobs()[args.name](spark, args.data)
     if args.command == "explain":
         df.explain("formatted")

@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (conversion, dimension, feature_reach, follows, journeys, orders_backtest, orders_model, post_archive, posts,
-                            product_profile, traffic_store, vertical_revenue)
+from shoplens.plans import (client_reports, conversion, dimension, feature_reach, follows, journeys, orders_backtest, orders_model,
+                            post_archive, posts, product_profile, traffic_store, vertical_revenue)
 from shoplens.streaming import conversion_streams, post_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (conversion, journeys, feature_reach, traffic_store, dimension, vertical_revenue, follows, orders_model, orders_backtest,
-            product_profile, posts, post_archive, conversion_streams, post_streams)
+_MODULES = (conversion, journeys, feature_reach, traffic_store, dimension, client_reports, vertical_revenue, follows, orders_model,
+            orders_backtest, product_profile, posts, post_archive, conversion_streams, post_streams)
 
 # Query functions per module, in the order a reader meets them.
 JOB_NAMES = {
@@ -30,6 +30,7 @@ JOB_NAMES = {
                 "active_shard_clients", "client_site_matches", "blocklist_removed_rows", "booked_amount_in_base",
                 "duplicate_client_names", "crm_sites_without_client", "client_root_parent",
                 "traffic_without_client", "clients_without_traffic"),
+    client_reports: ("client_report_run",),
     vertical_revenue: ("conversion_by_vertical",),
     follows: ("follow_list_entries", "unfollow_candidates", "follow_list_summary", "keep_list_misses"),
     orders_model: ("orders_model_fit", "orders_model_fit_stats", "orders_model_diagnostics", "orders_model_qq",

@@ -6,8 +6,7 @@ rules -> the 38-column target, converted to the reporting currency -> full
 replace of the target table, only after the new rows validate.
 
 The joined frame feeds both the missing-site report and the account rules;
-the write job persists it once so that the two outputs do not re-read and
-re-join the inputs.
+the load writes it once, so that neither re-reads and re-joins the inputs.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from shoplens.operators.filters import (conditional_override, conform_schema, el
                                        missing_match_report)
 from shoplens.operators.hierarchy import root_parents
 from shoplens.operators.joins import blocklist_anti_join, blocklist_entries, blocklist_semi_join, currency_convert
-from shoplens.sources.files import keyed_csv_sink, table_reload
+from shoplens.session import run_folder
+from shoplens.sources.files import csv_sink, table_reload
 from shoplens.sources.records import check_record_counts, explode_records, flatten_records, page_audit
 from shoplens.sources.tables import SITE_FLAGS, read_table
 
@@ -153,6 +153,18 @@ class ClientInputs:
     def joined(self) -> DataFrame:
         return client_site_join(self.clients, self.sites)
 
+    def flagged(self) -> DataFrame:
+        """The joined rows with ``__entry``, the blocklist entry that equals the client's name, if any."""
+        joined, entries = self.joined(), blocklist_entries(self.blocklist).distinct()
+        return joined.join(entries, joined["name"] == entries["__entry"], "left")
+
+    def counts(self, flagged: DataFrame) -> DataFrame:
+        """Rows per load stage, each of the ``flagged`` rows counted against the first rule it fails."""
+        per_stage = stage_counts(flagged, load_rules(F.col("__entry").isNotNull()), passed="inserted", total="retrieved")
+        records = self.sites.agg(F.count("*").alias("rows")).select(F.lit("crm_records").alias("stage"), "rows")
+        clients = self.clients.agg(F.count("*").alias("rows")).select(F.lit("clients").alias("stage"), "rows")
+        return records.unionByName(clients).unionByName(per_stage)
+
     def after_blocklist(self) -> DataFrame:
         return blocklist_anti_join(self.joined(), self.blocklist, "name")
 
@@ -245,13 +257,7 @@ def client_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per load stage, each joined row counted against the first rule it fails."""
     inputs = ClientInputs(spark, data_dir)
-    entries = blocklist_entries(inputs.blocklist).distinct()
-    joined = inputs.joined()
-    flagged = joined.join(entries, joined["name"] == entries["__entry"], "left")
-    per_stage = stage_counts(flagged, load_rules(F.col("__entry").isNotNull()), passed="inserted", total="retrieved")
-    records = inputs.sites.agg(F.count("*").alias("rows")).select(F.lit("crm_records").alias("stage"), "rows")
-    clients = inputs.clients.agg(F.count("*").alias("rows")).select(F.lit("clients").alias("stage"), "rows")
-    return records.unionByName(clients).unionByName(per_stage)
+    return inputs.counts(inputs.flagged())
 
 
 def client_root_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,27 +307,27 @@ def validate_target(expected_rows: int):
 
 def run_client_dimension(spark: SparkSession, data_dir: str, target_table: str, report_root: str,
                          run_date: dt.date | None = None, expected_shards: Sequence[int] = SHARDS) -> dict[str, int]:
-    """The full client load: checks, missing-site report, stage counts, validated full replace.
+    """The full client load: checks, stage counts, validated full replace, missing-site report.
 
     Fails before writing anything if a shard is missing, if a CRM query's
-    pages do not add up to its total size, or if the blocklist is empty. The
-    joined, blocklisted frame is persisted because both the report and the
-    load branch from it. Returns the stage counts, which are also logged.
+    pages do not add up to its total size, or if the blocklist is empty; a
+    load that fails later leaves the old table and writes no report. The
+    joined rows are written once to the session's shared folder, and counts,
+    table and report all start from there. The report of a day is replaced in
+    full, also by an empty one. Returns the stage counts, which are also logged.
     """
     inputs = ClientInputs(spark, data_dir)
     check_shards(inputs.shards, expected_shards)
     mismatches = check_record_counts(inputs.pages)
     if mismatches:
         raise ValueError(f"CRM pages do not add up to total_size: {mismatches}")
-    after = inputs.after_blocklist().persist()
-    try:
-        run_day = (run_date or dt.date.today()).isoformat()
-        report = missing_match_report(after, site_columns(inputs.sites), ["cluster", "id", "name"])
-        keyed_csv_sink(report.withColumn("run_date", F.lit(run_day)), report_root, ["run_date"])
-        counts = {r["stage"]: int(r["rows"]) for r in client_load_stage_counts(spark, data_dir).collect()}
-        log.info("client load stage counts: %s", counts)
-        target = conform_target(apply_account_rules(after), inputs.rates)
-        table_reload(target, target_table, validate_target(counts["inserted"]))
-    finally:
-        after.unpersist()
+    staged = run_folder(spark, "client-load")
+    inputs.flagged().write.parquet(staged)
+    flagged = spark.read.parquet(staged)
+    counts = {r["stage"]: int(r["rows"]) for r in inputs.counts(flagged).collect()}
+    log.info("client load stage counts: %s", counts)
+    after = flagged.where(F.col("__entry").isNull()).drop("__entry")
+    table_reload(conform_target(apply_account_rules(after), inputs.rates), target_table, validate_target(counts["inserted"]))
+    report = missing_match_report(after, site_columns(inputs.sites), ["cluster", "id", "name"])
+    csv_sink(report, f"{report_root}/run_date={(run_date or dt.date.today()).isoformat()}")
     return counts

@@ -71,6 +71,21 @@ def test_client_load_replaces_table_and_reports(spark, sf0001, scratch):
     assert report.where("run_date = '2024-04-01'").count() == dimension.missing_site_report(spark, sf0001).count()
 
 
+def test_rerun_without_missing_sites_clears_the_days_report(spark, sf0001, scratch):
+    day = dt.date(2024, 4, 1)
+    dimension.run_client_dimension(spark, sf0001, "client_dim_cleared", f"{scratch}/missing", run_date=day)
+    dimension.run_client_dimension(spark, sf0001, "client_dim_cleared", f"{scratch}/missing", run_date=dt.date(2024, 4, 2))
+    names = dimension.missing_site_report(spark, sf0001).select("name").distinct().toPandas().name
+    assert len(names)
+    blocked = pq.read_table(os.path.join(sf0001, "blocklist.parquet")).column("name").to_pylist() + list(names.dropna())
+    data = copy_with(sf0001, {"blocklist": pa.table({"name": pa.array(blocked, pa.string())})})
+    left = dimension.missing_site_report(spark, data).count()
+    dimension.run_client_dimension(spark, data, "client_dim_cleared", f"{scratch}/missing", run_date=day)
+    report = spark.read.options(**files.CSV_OPTIONS).schema("cluster int, id bigint, name string, run_date date").csv(f"{scratch}/missing")
+    assert report.where("run_date = '2024-04-01'").count() == left < len(names)
+    assert report.where("run_date = '2024-04-02'").count() == dimension.missing_site_report(spark, sf0001).count()
+
+
 def test_failed_validation_keeps_old_table(spark, sf0001):
     dimension.run_client_dimension(spark, sf0001, "client_dim_keep", tempfile.mkdtemp())
     before = spark.table("client_dim_keep").count()
