@@ -168,6 +168,18 @@ def _logistic(values: np.ndarray, labels: np.ndarray, share: float, penalty: flo
     return float(solution[0] / spread), float(solution[1] - solution[0] * middle / spread)
 
 
+def _evidence(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """Likelihood-ratio statistic of each word's counts in toxic and clean documents; 0 for words that toxic ones don't prefer."""
+    def fit(found: np.ndarray, of: int, share: np.ndarray) -> np.ndarray:
+        share = np.clip(share, 1e-12, 1 - 1e-12)
+        return found * np.log(share) + (of - found) * np.log(1 - share)
+
+    shared = (toxic + clean) / (all_toxic + all_clean)
+    apart = fit(toxic, all_toxic, toxic / all_toxic) + fit(clean, all_clean, clean / all_clean)
+    gain = 2 * (apart - fit(toxic, all_toxic, shared) - fit(clean, all_clean, shared))
+    return np.where(toxic / all_toxic > clean / all_clean, gain, 0)
+
+
 def _sentences(texts: Texts) -> Texts:
     """The same bytes cut into sentences."""
     data = texts.data
@@ -228,7 +240,12 @@ def train(documents: list[str], labels: np.ndarray, share: float = 0.1, landmark
     # Only words that several toxic documents share, and few clean ones, can make a text toxic: some labels have another reason.
     leaning = (toxic > 1) & (toxic / labels.sum() > 4 * (clean + 1) / (~labels).sum())
     leaning |= ~leaning.any()
-    positive = labels[document] & leaning[word]
+    # The first suspect of a toxic document is its word with the most evidence, if that is more than chance explains.
+    evidence = np.where(leaning, _evidence(toxic, clean, labels.sum(), (~labels).sum()), 0)
+    suspect = evidence > np.log(len(distinct))
+    most = np.zeros(len(documents))
+    np.maximum.at(most, document, evidence[word])
+    positive = labels[document] & (suspect if suspect.any() else leaning)[word] & (evidence[word] == most[document])
     for _ in range(rounds):
         toxic = np.bincount(word[positive], minlength=len(distinct))
         fresh = np.setdiff1d(np.flatnonzero(toxic), pool)
