@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.plans.conversion import conversion_report_all_clients
 from shoplens.plans.dimension import run_client_dimension
 from shoplens.session import run_folder
-from shoplens.sources.files import csv_sink
+from shoplens.sources.files import csv_sink_of_many
 
 
 def write_client_reports(report: DataFrame, clients: DataFrame, path: str) -> DataFrame:
@@ -24,7 +24,7 @@ def write_client_reports(report: DataFrame, clients: DataFrame, path: str) -> Da
     rows = report.sparkSession.read.parquet(staged)
     # Ranges keep a client's rows in few files, and split a client that has very many.
     order = ["client", "date", "total_currency"]
-    csv_sink(rows.repartitionByRange(*order).sortWithinPartitions(*order), path, ["client"])
+    csv_sink_of_many(rows.repartitionByRange(*order).sortWithinPartitions(*order), path, "client")
     written = rows.groupBy("client").agg(F.count("*").alias("report_rows"), F.count_distinct("date").alias("days"),
                                          F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     return clients.join(written, "client", "left").select(

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pyarrow as pa
@@ -256,3 +257,23 @@ def test_search_and_forecast_csv_round_trip(spark, sf001, scratch):
     back = spark.read.schema(scored.schema).options(**files.CSV_OPTIONS).csv(f"{scratch}/forecast")
     assert back.count() == scored.count() and back.where("log_pred IS NULL").count() == scored.where(
         "log_pred IS NULL").count()
+
+
+def test_files_of_many_keys_are_those_that_spark_writes(spark, scratch):
+    # Made-up names and texts with everything that folder names and CSV fields have to escape.
+    names = ["", "plain", *(f"a{chr(code)}b{{}}" for code in range(1, 128)), "größe 漢字"]
+    rows = [(name, note, day, i) for i, name in enumerate(names)
+            for note, day in (("", dt.date(2024, 1, 2)), (None, None), (' "x", \n', dt.date(1, 2, 3)))]
+    df = spark.createDataFrame(rows, 'client string, note string, `day, "of"` date, n int').repartition(3, "client").sortWithinPartitions("client", "n")
+    files.csv_sink(df, f"{scratch}/plain", ["client"])
+
+    def found(folder):
+        return {(name, open(os.path.join(folder, name, file), "rb").read()) for name in os.listdir(folder) if "=" in name
+                for file in os.listdir(os.path.join(folder, name)) if not file.startswith(".")}
+
+    for part in (df, df.where("n > 50"), df):
+        files.csv_sink_of_many(part, f"{scratch}/many", "client")
+        assert os.path.exists(f"{scratch}/many/_SUCCESS")
+    assert found(f"{scratch}/many") == found(f"{scratch}/plain") and len(found(f"{scratch}/many")) == len(names)
+    # The tasks wrote them: Spark's writer, which starts processes for every file on a local disk, gives longer names.
+    assert all(re.fullmatch(r"part-\d{5}\.csv", file) for name in os.listdir(f"{scratch}/many") if "=" in name for file in os.listdir(f"{scratch}/many/{name}"))
