@@ -1,11 +1,7 @@
-"""Byte-level BPE encoding and decoding of texts in Spark's own functions, from a file of ranked byte strings.
+"""Byte-level BPE encoding and decoding of texts from a file of ranked byte strings.
 
-Every token is written as one character, so a word starts as a string with a character for each of its bytes. A fold looks up what
-all neighbours would become, and replaces the pair with the lowest rank by its token until no neighbours can be joined. The ranks are a literal of
-the query: small maps in an array, one for each value of a checksum, since a look-up in a map walks through its keys.
-
-The most frequent words of all texts are encoded once, and texts look their words up; a word that isn't among them is folded where it
-stands. No text leaves its task.
+Spark splits the texts into words and decodes the tokens. Between the two, each batch of rows has its distinct words merged once, and a task
+remembers many of them. No text leaves its task, and the driver holds nothing but the ranks.
 """
 
 from __future__ import annotations
@@ -14,18 +10,17 @@ import base64
 import json
 import os
 import unicodedata
-import zlib
-from collections.abc import Callable
-from itertools import groupby
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import chain, groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from shoplens.session import run_folder
-
-#: Words that are encoded once for all texts, and the bytes that each may have. Other words cost time, not results.
+#: Words whose tokens a task remembers, and the bytes that each may have. Other words cost time, not results.
 FREQUENT, LONGEST = 1 << 18, 32
-#: Stands before the tokens of a word that can't be joined further. Unicode keeps this code point free of characters.
-_DONE = "\U0010FFFF"
 
 
 def _newer(kind: str) -> str:
@@ -47,61 +42,42 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)``, with ``value`` worked out once however often it is used."""
-    return F.transform(F.array(value), then)[0]
-
-
-def token_character(token: int) -> str:
-    """The character that stands for a token. They are in the order of the ids, and none is NUL or a surrogate."""
-    return chr(token + 1 if token < 0xD7FF else token + 0x801)
-
-
-class LiteralMap:
-    """A map between strings as a literal, split by checksum so that a look-up walks through few keys."""
-
-    def __init__(self, values: dict[str, str]):
-        self._size = 1 << (len(values) // 2).bit_length()
-        parts = [{} for _ in range(self._size)]
-        for key, value in values.items():
-            parts[zlib.crc32(key.encode()) % self._size][key] = value
-        self._parts = F.from_json(F.lit(json.dumps(parts, ensure_ascii=False)), "array<map<string,string>>")
-
-    def __getitem__(self, key: Column) -> Column:
-        """The key's value, or NULL."""
-        return F.try_element_at(F.get(self._parts, F.crc32(key) % self._size), key)
+def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The word's tokens: neighbours that are a ranked string together are joined, lowest rank first, then from the left."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))  # by a token's start: its end, or 0, and the start of the one before
+    pairs = [(ranks[word[at:at + 2]], at, at + 2) for at in range(size - 1) if word[at:at + 2] in ranks]
+    heapify(pairs)
+
+    def propose(start: int, end: int) -> None:
+        if (rank := ranks.get(word[start:end])) is not None:
+            heappush(pairs, (rank, start, end))
+
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not 0 < middle < end or ends[middle] != end:  # one of the two was joined with another
+            continue
+        ends[start], ends[middle] = end, 0
+        if end < size:
+            before[end] = start
+            propose(start, ends[end])
+        if start:
+            propose(before[start], end)
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
 class BpeCodec:
     """Encodes and decodes with the ranks of one vocabulary, which has all single bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        characters = {piece: token_character(rank) for piece, rank in ranks.items()}
-        pairs = ((joined, characters.get(piece[:at], ""), characters.get(piece[at:], "")) for piece, joined in characters.items() for at in range(1, len(piece)))
-        #: What two tokens become, followed by the two.
-        self._joined = LiteralMap({left + right: joined + left + right for joined, left, right in pairs if left and right})
-        self._bytes = "".join(map(chr, range(256))), "".join(characters[bytes([byte])] for byte in range(256))
+        self.ranks = ranks
         pieces = {rank: piece.hex() for piece, rank in ranks.items()}
         self._pieces = F.from_json(F.lit(json.dumps([pieces.get(rank) for rank in range(max(pieces) + 1)])), "array<string>")
         self._codes = F.from_json(F.lit(json.dumps([rank.to_bytes(4, "little").hex() for rank in range(max(pieces) + 1)])), "array<string>")
 
-    def encode_word(self, word: Column) -> Column:
-        """The word's tokens, as a string of their characters."""
-
-        def step(tokens: Column, _: Column) -> Column:
-            after = F.substr(tokens, F.lit(2))
-            lowest = F.array_min(F.zip_with(F.split(tokens, ""), F.split(after, ""), lambda token, after: self._joined[F.concat(token, after)]))
-            joined = _let(lowest, lambda found: F.replace(tokens, F.substr(found, F.lit(2)), F.left(found, F.lit(1))))
-            return F.when(F.startswith(tokens, F.lit(_DONE)), tokens).otherwise(F.coalesce(joined, F.concat(F.lit(_DONE), tokens)))
-
-        start = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), *self._bytes)
-        return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step, lambda tokens: F.ltrim(tokens, F.lit(_DONE)))
-
-    def token_ids(self, tokens: Column) -> Column:
-        """The ids of a string of token characters."""
-        ids = F.transform(F.split(tokens, ""), lambda token: F.ascii(token) - F.when(F.ascii(token) < 0xE000, 1).otherwise(0x801))
-        return F.when(tokens == "", F.array().cast("array<int>")).otherwise(ids)
-
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for."""
         return F.unhex(F.array_join(F.transform(ids, lambda token: self._pieces[token]), ""))
@@ -111,31 +87,39 @@ class BpeCodec:
         return F.unhex(F.array_join(F.transform(ids, lambda token: self._codes[token]), ""))
 
 
-def frequent_words(words: DataFrame, codec: BpeCodec) -> LiteralMap:
-    """The tokens of the most frequent words of up to ``LONGEST`` bytes, at most ``FREQUENT``; ``words`` has one ``word`` a row."""
-    spark = words.sparkSession
-    folder = run_folder(spark, "bpe-words")
-    (words.where(F.octet_length("word") <= LONGEST).groupBy("word").agg(F.count("*").alias("n"))
-     .withColumn("level", F.floor(8 * F.log2("n")).cast("int")).write.parquet(folder))
-    counted, taken, lowest = spark.read.parquet(folder), 0, 8 * 64
-    for row in counted.groupBy("level").agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
-        taken += row.words
-        if taken > FREQUENT:
-            break
-        lowest = row.level
-    top = counted.where(F.col("level") >= lowest)
-    return LiteralMap(dict(top.select("word", codec.encode_word(F.col("word")).alias("tokens")).collect()))
-
-
 def encode_texts(docs: DataFrame, codec: BpeCodec, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, ids`` of each row of ``docs``: the token ids of its whole text, without special tokens.
 
     A NULL or empty text has no ids. Rows that repeat an id are kept as they are, other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col), F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(split_pattern()), F.lit(0)).alias("words"))
-    known = frequent_words(texts.select(F.explode("words").alias("word")), codec)
-    encoded = F.transform("words", lambda word: F.coalesce(known[word], codec.encode_word(word)))
-    return texts.select(id_col, F.array_join(encoded, "").alias("tokens")).select(id_col, codec.token_ids(F.col("tokens")).alias("ids"))
+    ranks, remembered, longest = docs.sparkSession.sparkContext.broadcast(codec.ranks), FREQUENT, LONGEST
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, list[int]] = {}
+
+        def tokens_of(word: bytes) -> list[int]:
+            tokens = known.get(word)
+            if tokens is None:
+                tokens = encode_word(word, ranks.value)
+                if len(word) <= longest and len(known) < remembered:
+                    known[word] = tokens
+            return tokens
+
+        for batch in batches:
+            words = batch.column(1)
+            distinct = words.flatten().dictionary_encode()
+            tokens = [tokens_of(word) for word in distinct.dictionary.cast(pa.binary()).to_pylist()]
+            sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+            tokens = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32),
+                                              np.fromiter(chain.from_iterable(tokens), np.int32, sizes.sum()))
+            ends = np.concatenate(([0], np.cumsum(sizes[distinct.indices.to_numpy()])))
+            starts = words.offsets.to_numpy()
+            ids = pa.ListArray.from_arrays(ends[starts - starts[0]].astype(np.int32), tokens.take(distinct.indices).flatten())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], [id_col, "ids"])
+
+    words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(split_pattern()), F.lit(0))
+    texts = docs.select(id_col, words.alias("words"))
+    return texts.mapInArrow(encode, StructType([texts.schema[0], StructField("ids", ArrayType(IntegerType()))]))
 
 
 def round_trip_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -46,3 +46,13 @@ def test_equals_the_library_and_decodes(spark, ranks, monkeypatch):
 
 def test_no_documents(spark, ranks):
     assert bpe_codec.encode_texts(spark.createDataFrame([], "doc_id long, text string"), bpe_codec.BpeCodec(ranks)).count() == 0
+
+
+def test_gathers_no_words_beforehand(spark, ranks):
+    docs = spark.range(20).selectExpr("id AS doc_id", "concat('made-up', id) AS text")
+    spark.sparkContext.setJobGroup("encoding", "encoding")
+    try:
+        bpe_codec.encode_texts(docs, bpe_codec.BpeCodec(ranks))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("encoding")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
