conversion_by_product_feature: count visitors and buyers without copying every joined row

Symptom: CPU time and shuffle were several times what the page views need, and CPU time per GB rose with the input (386 seconds a GB on 0.01 GB, 443 on 0.10 GB).
Evidence: three distinct counts in one aggregate expanded 2.7 million joined rows to 6.1 million, which were then shuffled twice (172 and 95 MB of 488 MB).
Fix: a visitor's orders of a day are numbered before the join, so visitors and buyers are plain counts of first rows and only order ids are still counted as distinct values.
Effect: at 1 GB of input CPU 566 -> 392 s, shuffle 5.83 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 707 -> 369 MB; at 6 GB of input CPU 2476 -> 1475 s, shuffle 37.85 -> 19.97 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 505 -> 403 MB; with hot keys, at 1 GB of input CPU 493 -> 425 s, shuffle 4.91 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 776 -> 373 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import aggregates as agg
@@ -173,19 +173,21 @@ def conversion_metric_extracts(spark: SparkSession, data_dir: str, product: str
 def conversion_by_product_feature(spark: SparkSession, data_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Per client, day and feature: visitors who saw it, those who bought that day, their distinct orders.
 
-    One left join of (client, day, feature, visitor) to that day's order
-    events of the same visitor; a marker column tells buyers apart, so no
-    second pass over the views is needed.
+    One left join of (client, day, feature, visitor) to that day's orders of
+    the same visitor. These are numbered, so that visitors and buyers are
+    counted on their first row and only orders need a distinct count.
     """
     views = event_scope(read_table(spark, data_dir, "page_views"), start, end).where(F.col("product").isNotNull())
     seen = views.select("client_key", "date", F.lower("product").alias("feature"), "visitor_id").distinct()
-    events = (event_scope(read_table(spark, data_dir, "order_events"), start, end)
-              .select("client_key", "date", "visitor_id", "order_id").distinct()
-              .withColumn("__event", F.lit(True)))
-    joined = seen.join(events, ["client_key", "date", "visitor_id"], "left")
+    visitor_day = ["client_key", "date", "visitor_id"]
+    orders = (event_scope(read_table(spark, data_dir, "order_events"), start, end)
+              .select(*visitor_day, "order_id").distinct()
+              .withColumn("number", F.row_number().over(Window.partitionBy(*visitor_day).orderBy("order_id"))))
+    joined = seen.join(orders, visitor_day, "left")
+    first_row = F.col("number").isNull() | (F.col("number") == 1)
     return (joined.groupBy(F.col("client_key").alias("client"), "date", "feature")
-            .agg(F.count_distinct("visitor_id").alias("visitors"),
-                 F.count_distinct(F.when(F.col("__event"), F.col("visitor_id"))).alias("buyers"),
+            .agg(F.count(F.when(first_row, F.col("visitor_id"))).alias("visitors"),
+                 F.count_if(F.col("number") == 1).alias("buyers"),
                  F.count_distinct("order_id").alias("orders")))
 
 

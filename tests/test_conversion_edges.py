@@ -4,7 +4,8 @@ import datetime as dt
 import decimal
 
 from shoplens.operators.aggregates import approx_distinct
-from shoplens.plans.conversion import Attribution
+from shoplens.plans.conversion import Attribution, conversion_by_product_feature
+from tests.test_plans import explained
 
 D = decimal.Decimal
 VIEWS = "view_id bigint, client string, ts timestamp_ntz, visitor_id string, product string, page_url string, received_at timestamp_ntz"
@@ -68,6 +69,22 @@ def test_day_with_orders_but_no_view_has_no_row_and_null_visitors_count_zero(spa
                     ("acme ", dt.date(2024, 1, 1), 1, 0, D("0.00"), None)]
 
 
+def test_features_count_a_visitor_with_several_orders_once(spark, scratch):
+    noon = "2024-01-01 12:00:00"
+    views = [v(1, "acme", noon, "a"), v(2, "Acme", noon, "a", "Curations"), v(3, "acme", noon, "a", "qa"), v(4, "acme", noon, "b", "qa"),
+             v(5, "acme", noon, None, "qa"), v(6, "acme", noon, None, "ratings"), v(7, None, noon, "a", "qa"), v(8, "acme", noon, "c", None)]
+    orders = [o(1, "acme", noon, "a", "o1", "1.00"), o(1, "acme", noon, "a", "o1", "1.00"), o(2, "ACME", noon, "a", "o2", None),
+              o(3, "acme", noon, "a", None, "1.00"), o(4, "acme", noon, "b", "o2", "1.00"), o(5, None, noon, "a", "o3", "1.00")]
+    spark.createDataFrame(views, VIEWS).write.parquet(f"{scratch}/page_views.parquet")
+    spark.createDataFrame(orders, ORDERS).write.parquet(f"{scratch}/order_events.parquet")
+    found = conversion_by_product_feature(spark, scratch)
+    day = dt.date(2024, 1, 1)
+    assert {tuple(row) for row in found.collect()} == {("acme", day, "curations", 1, 1, 2), ("acme", day, "qa", 2, 2, 2),
+                                                       ("acme", day, "ratings", 0, 0, 0), (None, day, "qa", 1, 0, 0)}
+    # Several distinct counts at once would copy every joined row for each of them.
+    assert "Expand" not in explained(found)
+
+
 def test_approx_distinct_is_exact_for_small_groups_and_close_for_big(spark):
     big = [("big", f"v{i % 5000}") for i in range(20000)]
     small = [("small", f"v{i % 37}") for i in range(500)] + [("small", None)]
