last_touch_revenue: shuffle the page views once instead of three times

Symptom: the report shuffled 458 MB for 0.10 GB of input and read every page view twice.
Evidence: the last view of each visitor's week was computed in a shuffle of its own (112 MB) and then joined all views in a second one (311 MB); most visitors have one view a week, so this nearly doubled the rows.
Fix: each order now looks into its own week and the week before, so only orders are copied and all views are shuffled once; nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 311 s, shuffle 4.94 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.74 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 336 -> 206 MB; at 6 GB of input CPU 2270 -> 1222 s, shuffle 30.30 -> 14.96 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 4.42 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 403 -> 252 MB; with hot keys, at 1 GB of input CPU 513 -> 363 s, shuffle 4.34 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.70 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 239 MB.

@@ -22,21 +22,21 @@ def time_block(ts: Column, length: dt.timedelta) -> Column:
 def latest_touch(events: DataFrame, touches: DataFrame, keys: list[str], within: dt.timedelta, value: str, tie: str) -> DataFrame:
     """``events`` with the ``value`` of the latest of ``touches`` of the same ``keys`` that is no later and at most ``within`` earlier.
 
-    Both have a ``ts``. Of touches at the same time, the one with the highest ``tie`` counts. Every event stays once; one without a
-    touch, or with a NULL key, gets NULL. The last touch of each block of ``within`` is carried over to the next block: older ones are out of reach there.
+    Both have a ``ts``; events need a column that tells them apart. Of touches at the same time, the one with the highest ``tie`` counts. Every event
+    stays once; one without a touch, or with a NULL key, gets NULL. Each event looks into its own block of ``within`` and the one before: older touches
+    are out of reach. So only events, usually the fewer, are copied, and touches are shuffled once.
     """
     known = F.lit(True)
     for key in keys:
         known &= F.col(key).isNotNull()
-    touch = F.struct("ts", F.col(tie).alias("tie"), F.col(value).alias("value")).alias("touch")
-    touches = touches.where(known).select(*keys, time_block(F.col("ts"), within).alias("block"), touch)
-    carried = touches.groupBy(*keys, "block").agg(F.max("touch").alias("touch")).withColumn("block", F.col("block") + 1)
-    looked_up = (events.where(known).select(*keys, time_block(F.col("ts"), within).alias("block"), F.struct(*events.columns).alias("event"))
-                 .unionByName(touches.unionByName(carried), allowMissingColumns=True))
-    # Touches come before events of the same time.
-    order = [F.coalesce("touch.ts", "event.ts"), F.col("event").isNotNull(), F.col("touch.tie")]
-    before = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = looked_up.withColumn("touch", F.last("touch", ignorenulls=True).over(before)).where("event is not null")
+    block = time_block(F.col("ts"), within)
+    asked = events.where(known).select(*keys, F.explode(F.array(block, block - 1)).alias("block"), "ts", F.struct(*events.columns).alias("event"))
+    touched = touches.where(known).select(*keys, block.alias("block"), "ts", F.col(tie).alias("tie"), F.struct("ts", F.col(value).alias("value")).alias("touch"))
+    looked_up = asked.unionByName(touched, allowMissingColumns=True)
+    # Touches have no event, so they come before events of the same time.
+    before = Window.partitionBy(*keys, "block").orderBy("ts", "event", "tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (looked_up.withColumn("touch", F.last("touch", ignorenulls=True).over(before)).where("event is not null")
+             .groupBy("event").agg(F.max("touch").alias("touch")))
     reached = F.when(F.col("event.ts") <= F.col("touch.ts") + F.lit(within), F.col("touch.value"))
     return found.select("event.*", reached.alias(value)).unionByName(events.where(~known), allowMissingColumns=True)
 

@@ -24,7 +24,7 @@ def revenue_by_last_touch(page_views: DataFrame, order_events: DataFrame, start=
     Every order event is credited once; ``feature`` is NULL for those without such a view. Redelivered events change nothing.
     """
     orders = event_scope(order_events, start, end).dropDuplicates(["txn_id"]).select(
-        "client_key", "visitor_id", "ts", "order_id", "order_total", "currency")
+        "txn_id", "client_key", "visitor_id", "ts", "order_id", "order_total", "currency")
     views = event_scope(page_views, as_date(start) - within, end).where("product is not null").select(
         "client_key", "visitor_id", "ts", "view_id", F.lower("product").alias("feature"))
     credited = latest_touch(orders, views, ["client_key", "visitor_id"], within, value="feature", tie="view_id")

@@ -42,6 +42,15 @@ def test_touch_limits_and_ties(spark):
     assert found == {("a", "reviews"): (2, 3), ("a", None): (2, 12)}
 
 
+def test_equal_orders_are_credited_each(spark):
+    """Made-up orders that differ in nothing but their event id, two days after the view, over more than a week of days."""
+    for day in range(8):
+        seen_at = NOON + dt.timedelta(days=day)
+        bought = orders(spark, [(i, "a", seen_at + dt.timedelta(days=2), visitor, None, 5) for i, visitor in enumerate(["v", "v", "w", None, None])])
+        found = journeys.revenue_by_last_touch(views(spark, [(1, "a", seen_at, "v", "QA")]), bought).collect()
+        assert {tuple(row) for row in found} == {("a", "qa", "USD", 0, 10), ("a", None, "USD", 0, 15)}
+
+
 def test_visits_end_after_more_than_the_gap(spark):
     gap, second = dt.timedelta(minutes=30), dt.timedelta(seconds=1)
     late = dt.datetime(2024, 2, 1, 23, 50)

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from shoplens.plans import conversion, dimension, follows, posts, product_profile
+from shoplens.plans import conversion, dimension, follows, journeys, posts, product_profile
 
 BATCH = [
     (conversion, "conversion_report_all_clients"), (conversion, "conversion_by_product_feature"),
@@ -40,6 +40,10 @@ def test_time_range_reaches_the_scan(spark, sf0001):
     assert "page_url" not in plan
 
 
+def test_last_touches_read_the_views_once(spark, sf0001):
+    assert explained(journeys.last_touch_revenue(spark, sf0001)).count("page_views.parquet]") == 1
+
+
 def test_top_values_are_limited_before_the_shuffle(spark, sf0001):
     plan = explained(product_profile.product_category_summary(spark, sf0001), "simple")
     assert plan.count("WindowGroupLimit") >= 2
